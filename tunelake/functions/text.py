@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -22,7 +23,7 @@ def normalise_name(text: str | None) -> str | None:
     return unicodedata.normalize("NFC", text).strip().lower()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _name_key_udf(values: pd.Series) -> pd.Series:
     return values.map(normalise_name, na_action="ignore")
 
