@@ -23,7 +23,7 @@ from tunelake.operators.filters import has_text
 from tunelake.plans.star import plays
 from tunelake.sources.tables import listen_events
 
-DAY = F.expr("INTERVAL 1 DAY")
+
 
 
 def user_or_null(column: str = "userId") -> F.Column:
@@ -133,7 +133,7 @@ def daily_plays_rolling_7d(activity: DataFrame) -> DataFrame:
     first_day = daily.select(F.min("event_date")).scalar()
     last_day = daily.select(F.max("event_date")).scalar()
     calendar = daily.agg(
-        F.explode(F.sequence(F.min("event_date"), F.max("event_date"), DAY)).alias("event_date")
+        F.explode(F.sequence(F.min("event_date"), F.max("event_date"), F.expr("INTERVAL 1 DAY"))).alias("event_date")
     )
     filled = calendar.join(daily, "event_date", "left").select(
         "event_date", F.coalesce("plays", F.lit(0)).alias("plays")

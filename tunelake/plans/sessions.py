@@ -17,7 +17,8 @@ from tunelake.operators.sequences import forward_fill, previous_values
 from tunelake.operators.topk import top_k
 from tunelake.sources.tables import listen_events
 
-PLAY = F.col("page") == F.lit("NextSong")
+def _is_play():
+    return F.col("page") == F.lit("NextSong")
 SESSION_GAP_MS = 1_800_000
 
 
@@ -26,7 +27,7 @@ def session_summary(activity: DataFrame) -> DataFrame:
     rows = activity.where(has_text("userId") & F.col("sessionId").isNotNull())
     out = rows.groupBy("userId", "sessionId").agg(
         F.count("*").alias("events"),
-        F.count(F.when(PLAY, 1)).alias("plays"),
+        F.count(F.when(_is_play(), 1)).alias("plays"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
@@ -89,7 +90,7 @@ def transitions(activity: DataFrame) -> DataFrame:
     repeated rows stay in the order.
     """
     rows = activity.where(
-        PLAY & has_text("userId") & F.col("sessionId").isNotNull()
+        _is_play() & has_text("userId") & F.col("sessionId").isNotNull()
         & F.col("itemInSession").isNotNull() & F.col("song").isNotNull()
     ).select("userId", "sessionId", "itemInSession", "ts", "song")
     w = Window.partitionBy("userId", "sessionId").orderBy("itemInSession", "ts", "song")
@@ -105,7 +106,7 @@ def song_transitions_top(activity: DataFrame, k: int = 50) -> DataFrame:
 
 def _session_songs(activity: DataFrame) -> DataFrame:
     return (
-        activity.where(PLAY & has_text("userId") & F.col("sessionId").isNotNull() & F.col("song").isNotNull())
+        activity.where(_is_play() & has_text("userId") & F.col("sessionId").isNotNull() & F.col("song").isNotNull())
         .select("userId", "sessionId", "song").distinct()
     )
 

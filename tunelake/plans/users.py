@@ -19,7 +19,8 @@ from tunelake.operators.filters import has_text
 from tunelake.operators.sequences import previous_values
 from tunelake.sources.tables import listen_events
 
-PLAY = F.col("page") == F.lit("NextSong")
+def _is_play():
+    return F.col("page") == F.lit("NextSong")
 
 
 def _user_rows(activity: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def user_activity_summary(activity: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count("*").alias("events"),
-        F.count(F.when(PLAY, 1)).alias("plays"),
+        F.count(F.when(_is_play(), 1)).alias("plays"),
         F.count(F.when(F.col("page") == "Thumbs Up", 1)).alias("thumbs_up"),
         F.count(F.when(F.col("page") == "Thumbs Down", 1)).alias("thumbs_down"),
         F.min(F.when(F.col("ts").isNotNull(), latest)).getField("level").alias("last_level"),
@@ -54,7 +55,7 @@ def user_activity_summary(activity: DataFrame) -> DataFrame:
         .groupBy("userId").agg(F.count("*").alias("active_days"))
     )
     songs = (
-        rows.where(PLAY & F.col("song").isNotNull() & F.col("artist").isNotNull())
+        rows.where(_is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull())
         .select("userId", "song", "artist").distinct()
         .groupBy("userId").agg(F.count("*").alias("distinct_songs"))
     )
@@ -79,7 +80,7 @@ def cancelled_users(activity: DataFrame) -> DataFrame:
     )
     history = rows.select("userId", "ts", "page").join(cancel, "userId")
     before = history.groupBy("userId", "cancel_ts", "level_at_cancel").agg(
-        F.count(F.when(PLAY & (F.col("ts") < F.col("cancel_ts")), 1)).alias("plays_before"),
+        F.count(F.when(_is_play() & (F.col("ts") < F.col("cancel_ts")), 1)).alias("plays_before"),
         F.count_distinct(F.when(F.col("ts") <= F.col("cancel_ts"), utc_date("ts"))).alias("days_active"),
     )
     return before.select(
@@ -174,7 +175,7 @@ def listening_streaks(activity: DataFrame) -> DataFrame:
     calendar, then numbered: date minus row number is constant along a run.
     """
     days = (
-        activity.where(PLAY & has_text("userId") & F.col("ts").isNotNull())
+        activity.where(_is_play() & has_text("userId") & F.col("ts").isNotNull())
         .select("userId", utc_date("ts").alias("d")).distinct()
     )
     w = Window.partitionBy("userId").orderBy("d")
@@ -192,7 +193,7 @@ def listening_streaks(activity: DataFrame) -> DataFrame:
 
 def weekly_retention_cohorts(activity: DataFrame) -> DataFrame:
     """Users per first-play week (Mondays, UTC) still playing k weeks later."""
-    rows = activity.where(PLAY & has_text("userId") & F.col("ts").isNotNull())
+    rows = activity.where(_is_play() & has_text("userId") & F.col("ts").isNotNull())
     day = utc_date("ts")
     monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
     weeks = rows.select("userId", monday.alias("wk")).distinct()
@@ -216,7 +217,7 @@ def repeat_listen_share(activity: DataFrame) -> DataFrame:
     artist) and needs no ordering of rows.
     """
     rows = activity.where(
-        PLAY & has_text("userId") & F.col("ts").isNotNull()
+        _is_play() & has_text("userId") & F.col("ts").isNotNull()
         & F.col("song").isNotNull() & F.col("artist").isNotNull()
     )
     per_song = rows.groupBy("userId", "song", "artist").agg(F.count("*").alias("n"))
