@@ -126,27 +126,28 @@ def json_type_name(value: Column) -> Column:
     )
 
 
-def json_validation(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """(is_object, has_type_mismatch) for JSON text against a declared schema.
-
-    Uses Spark's VARIANT parser: ``try_parse_json`` is null for invalid JSON
-    and ``schema_of_variant`` gives each field's JSON type. A field is
-    mistyped when it holds text where a number is declared, a non-integer
-    where an integer is declared, or a non-text value where text is declared.
-    Null values and missing or extra keys are fine.
+def json_validation(doc: Column, schema: T.StructType) -> tuple[Column, Column]:
+    """(is_object, has_type_mismatch) for a parsed JSON document against a
+    declared schema.
+
+    ``doc`` is the VARIANT from ``try_parse_json`` (null for invalid JSON);
+    ``schema_of_variant`` gives each field's JSON type. A field is mistyped
+    when it holds text where a number is declared, a non-integer where an
+    integer is declared, or a non-text value where text is declared. Null
+    values and missing or extra keys are fine.
     """
-    doc = F.try_parse_json(text)
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    bad: Column = F.lit(False)
+    checks = []
     for field in schema.fields:
-        kind = json_type_name(F.try_variant_get(doc, f"$.{field.name}", "variant"))
+        kind = F.schema_of_variant(F.try_variant_get(doc, f"$.{field.name}", "variant"))
         if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            ok = kind.isin("integer", "null")
+            ok = kind.isin("BIGINT", "VOID")
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            ok = kind.isin("integer", "number", "null")
+            ok = kind.isin("BIGINT", "DOUBLE", "VOID") | kind.startswith("DECIMAL")
         else:
-            ok = kind.isin("string", "null")
-        bad = bad | (kind.isNotNull() & ~ok)
+            ok = kind.isin("STRING", "VOID")
+        checks.append(F.coalesce(~ok, F.lit(False)))
+    bad = F.greatest(*checks) if len(checks) > 1 else checks[0]
     return is_object, is_object & bad
 
 

@@ -22,24 +22,26 @@ def classify_log_lines(lines: DataFrame, schema: T.StructType, text: str = "text
     """Add ``reason`` to non-blank lines: null when the line loads,
     'malformed' when it is not one JSON object, else 'type_mismatch' when a
     declared field holds a value of the wrong JSON type. Blank lines are dropped."""
-    is_object, mismatch = json_validation(F.col(text), schema)
+    parsed = lines.where(~is_blank(F.col(text))).withColumn("_doc", F.try_parse_json(F.col(text)))
+    is_object, mismatch = json_validation(F.col("_doc"), schema)
     reason = F.when(~is_object, "malformed").when(mismatch, "type_mismatch")
-    return lines.where(~is_blank(F.col(text))).withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_doc")
 
 
 def classify_song_files(files: DataFrame, schema: T.StructType, key: str = "song_id",
                         body: str = "body") -> DataFrame:
     """Add ``reason`` to each file: the first of 'empty', 'malformed',
     'type_mismatch', 'missing_key' (``key`` absent or null) that applies, else null."""
-    is_object, mismatch = json_validation(F.col(body), schema)
-    key_value = F.get_json_object(F.col(body), f"$.{key}")
+    parsed = files.withColumn("_doc", F.try_parse_json(F.col(body)))
+    is_object, mismatch = json_validation(F.col("_doc"), schema)
+    key_value = F.try_variant_get(F.col("_doc"), f"$.{key}", "string")
     reason = (
         F.when(is_blank(F.col(body)), "empty")
         .when(~is_object, "malformed")
         .when(mismatch, "type_mismatch")
         .when(key_value.isNull(), "missing_key")
     )
-    return files.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_doc")
 
 
 def quarantine_log_lines(lines: DataFrame, schema: T.StructType, bronze: str | None = None,
