@@ -55,7 +55,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_rounds: int = 1000,
-    check_every: int = 5,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly.
 
@@ -63,6 +63,11 @@ def pagerank(
     + sum of rank over nodes without out-edges / N); ranks sum to 1. Iterates
     until no node changes by ``tolerance`` or more between two rounds.
     Returns (node, rank).
+
+    Each round's plan reads the previous ranks once (persisted, and every
+    ``checkpoint_every`` rounds checkpointed, which cuts the lineage), so the
+    plan grows linearly between checkpoints. One aggregate then yields both
+    the largest change and the dangling mass the next round needs.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -79,22 +84,26 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = nodes.where(~F.col("has_out")).count() / n
+    held: DataFrame | None = None
     for i in range(1, max_rounds + 1):
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = links.join(ranks.select(F.col("node").alias("s"), "rank"), "s").groupBy(
             F.col("d").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "has_out",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-            F.col("rank").alias("prev"),
+        base = (1.0 - damping) / n + damping * dangling / n
+        new = nodes.join(contrib, "node", "left").select(
+            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
         )
-        if i % check_every == 0:
-            new = new.checkpoint(eager=True)
-            change = new.select(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-            ranks = new.select("node", "has_out", "rank")
-            if change is None or change < tolerance:
-                break
-        else:
-            ranks = new.select("node", "has_out", "rank")
+        new = new.checkpoint(eager=True) if i % checkpoint_every == 0 else new.persist()
+        stats = new.join(ranks.select("node", F.col("rank").alias("prev")), "node").agg(
+            F.max(F.abs(F.col("rank") - F.col("prev"))).alias("change"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        if held is not None:
+            held.unpersist()
+        held = new
+        ranks = new
+        dangling = float(stats["dangling"])
+        if stats["change"] is None or stats["change"] < tolerance:
+            break
     return ranks.select("node", "rank")
