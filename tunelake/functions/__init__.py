@@ -1,12 +1,14 @@
 """Column expressions built from Spark's built-in functions only."""
 
-from tunelake.functions.keys import composite_key
+from tunelake.functions.keys import composite_key, with_composite_key
 from tunelake.functions.time import (
     calendar_parts,
     utc_date,
     utc_hour,
     utc_time_text,
     utc_timestamp,
+    with_calendar,
+    with_time_key,
 )
 
 __all__ = [
@@ -16,4 +18,7 @@ __all__ = [
     "utc_hour",
     "utc_time_text",
     "utc_timestamp",
+    "with_calendar",
+    "with_composite_key",
+    "with_time_key",
 ]

@@ -21,3 +21,8 @@ def composite_key(cols: Sequence[Column | str], sep: str = "") -> Column:
             parts.append(F.lit(sep))
         parts.append((F.col(c) if isinstance(c, str) else c).cast("string"))
     return F.concat(*parts)
+
+
+def with_composite_key(df, cols: Sequence[str], name: str, sep: str = ""):
+    """Add ``name``: the composite key of ``cols`` (see :func:`composite_key`)."""
+    return df.withColumn(name, composite_key(cols, sep=sep))

@@ -88,3 +88,16 @@ def calendar_parts(ms: Column | str, hour_from_date: bool = False) -> dict[str,
         "year": F.year(day),
         "weekday": F.dayofweek(day),
     }
+
+
+def with_time_key(df, ms_col: str, name: str = "start_time"):
+    """Add the UTC ``yyyy-MM-dd HH:mm:ss.SSS`` text of an epoch-millisecond column."""
+    return df.withColumn(name, utc_time_text(ms_col))
+
+
+def with_calendar(df, ms_col: str, parts=None, hour_from_date: bool = False):
+    """Add UTC calendar columns (all of hour, day, week, month, year, weekday,
+    or the names in ``parts``) of an epoch-millisecond column."""
+    cols = calendar_parts(ms_col, hour_from_date=hour_from_date)
+    chosen = {k: v for k, v in cols.items() if parts is None or k in parts}
+    return df.withColumns(chosen)
