@@ -79,7 +79,7 @@ def songs_by_release_year_at(spark: SparkSession, root: str) -> DataFrame:
     return songs_by_release_year(song_catalog(spark, root))
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 CATALOG_CONFLICTING_SONGS_SQL = """
 SELECT song_id, count(DISTINCT (title, year, duration, artist_id, artist_name, artist_location,

@@ -246,7 +246,7 @@ def dedup_listen_events_at(spark: SparkSession, root: str) -> DataFrame:
     return dedup_listen_events(listen_events(spark, root))
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 _USER = "CASE WHEN userId <> '' THEN userId END"
 _DATE = "CAST(epoch_ms(ts) AS DATE)"

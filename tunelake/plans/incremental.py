@@ -243,7 +243,7 @@ def new_song_first_plays_at(spark: SparkSession, root: str) -> DataFrame:
     return new_song_first_plays(landing_log_lines(spark, root), landing_song_files(spark, root), song_catalog(spark, root))
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 def _typed_sql(doc: str, name: str, kind: str) -> str:
     t = f"json_type({doc}, '$.{name}')"

@@ -209,7 +209,7 @@ def star_snapshot_checksums_at(spark: SparkSession, root: str) -> DataFrame:
     return star_snapshot_checksums(listen_events(spark, root), song_catalog(spark, root))
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 _MATCH = """EXISTS (SELECT 1 FROM song_catalog c
                     WHERE c.title = p.song AND c.artist_name = p.artist AND c.duration = p.length)"""

@@ -63,7 +63,7 @@ def top_songs_per_month_at(spark: SparkSession, root: str) -> DataFrame:
     return top_songs_per_month(listen_events(spark, root))
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 TOP_SONGS_SQL = """
 WITH c AS (

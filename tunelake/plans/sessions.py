@@ -175,7 +175,7 @@ def session_song_pairs_at(spark: SparkSession, root: str) -> DataFrame:
     return session_song_pairs(listen_events(spark, root))
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 SESSION_SUMMARY_SQL = """
 SELECT userId AS user_id, sessionId AS session_id, count(*) AS events,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.keys import composite_key
 from tunelake.functions.time import calendar_parts, utc_time_text
-from tunelake.operators.dedup import asc_nulls_last, dedup_by_key, desc_nulls_last
+from tunelake.operators.dedup import dedup_by_key, desc_nulls_last
 from tunelake.operators.filters import filter_events, project_rename
 from tunelake.operators.join import lookup_join
 from tunelake.schemas import (
@@ -174,7 +174,7 @@ def songplay_ids_with_separator_at(spark: SparkSession, root: str) -> DataFrame:
     return songplay_ids_with_separator(plays(listen_events(spark, root)), song_catalog(spark, root))
 
 
-# Reference SQL (DuckDB) for the star tables, over views named like the lake tables.
+# DuckDB SQL stating each star table, over views named like the lake tables; tests compare the queries with it.
 
 _TIME_PARTS_SQL = """
     strftime(epoch_ms(ts), '%Y-%m-%d %H:%M:%S.%g') AS start_time,

@@ -270,7 +270,7 @@ def repeat_listen_share_at(spark: SparkSession, root: str) -> DataFrame:
     return repeat_listen_share(listen_events(spark, root))
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 _DATE = "CAST(epoch_ms(ts) AS DATE)"
 

@@ -27,7 +27,7 @@ def quarantine_song_files_at(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_song_files(files, CATALOG_SCHEMA, f"{folder}/bronze", f"{folder}/quarantine")
 
 
-# Reference SQL (DuckDB) over views named like the lake tables.
+# DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 _OK_TYPES = {
     "string": "('VARCHAR', 'NULL')",
