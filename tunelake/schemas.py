@@ -128,6 +128,14 @@ PARTITION_LAYOUT = {
     "songplays": ["year", "month"],
 }
 
+# How rows are clustered before each partitioned write: few large partition
+# values are rebalanced, many small ones hash-partitioned (see sources.parquet).
+PARTITION_SPREAD = {
+    "songs": "hash",
+    "time": "rebalance",
+    "songplays": "rebalance",
+}
+
 OUTPUT_SCHEMAS = {
     "artists": ARTISTS_SCHEMA,
     "songs": SONGS_SCHEMA,

@@ -72,10 +72,50 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in text)
 
 
-def _text_files(spark: SparkSession, root: str, glob: str, whole_file: bool) -> DataFrame:
+def glob_parts(glob: str) -> tuple[str, str, str]:
+    """Split a relative file glob into (fixed base directory, file-name glob,
+    regex for the whole relative path).
+
+    ``*`` and ``?`` stay within one path segment, as in Hadoop globs.
+    """
+    segments = glob.strip("/").split("/")
+    fixed = []
+    for seg in segments[:-1]:
+        if any(ch in seg for ch in "*?[{"):
+            break
+        fixed.append(seg)
+    regex = ""
+    for ch in glob.strip("/"):
+        regex += "[^/]*" if ch == "*" else "[^/]" if ch == "?" else _regex_quote(ch)
+    return "/".join(fixed), segments[-1], f"^{regex}$"
+
+
+def matching_files(spark: SparkSession, root: str, glob: str, fmt: str = "binaryFile", **options) -> DataFrame:
+    """Files under ``root`` matching ``glob``, read with the given source.
+
+    The fixed leading directories of the glob are listed recursively with a
+    file-name filter, and the remaining pattern is applied to each file's
+    relative path. Listing one tree this way avoids expanding a glob into one
+    root path per file, which makes Spark schedule a listing task per file.
+    Adds ``path``, the file's path relative to ``root``.
+    """
+    base_dir, name_glob, regex = glob_parts(glob)
     base = root.rstrip("/")
-    df = spark.read.text(f"{base}/{glob}", wholetext=whole_file)
-    return df.select(relative_path(F.col("_metadata.file_path"), base).alias("path"), F.col("value"))
+    start = f"{base}/{base_dir}" if base_dir else base
+    reader = spark.read.format(fmt).option("recursiveFileLookup", True).option("pathGlobFilter", name_glob)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    df = reader.load(start)
+    encoded = fmt != "binaryFile"
+    source = F.col("_metadata.file_path") if encoded else F.col("path")
+    rel = relative_path(source, base, encoded=encoded)
+    cols = [c for c in df.columns if c != "path"]
+    return df.select(rel.alias("path"), *cols).where(F.col("path").rlike(regex))
+
+
+def _text_files(spark: SparkSession, root: str, glob: str, whole_file: bool) -> DataFrame:
+    df = matching_files(spark, root, glob, fmt="text", wholetext=whole_file)
+    return df.select("path", "value")
 
 
 def _parsed(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
@@ -162,3 +202,46 @@ def inferred_fields(spark: SparkSession, paths: str | Sequence[str], multiline:
     schema = json_scan_inferred(spark, paths, multiline=multiline).schema
     rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(rows, "field string, data_type string")
+
+
+def infer_fields_from_text(docs: DataFrame, text: str) -> DataFrame:
+    """Infer (field, data_type) for the top-level keys of JSON documents in
+    a text column, in one distributed pass.
+
+    Each document is parsed to a VARIANT and its top-level fields exploded
+    with their JSON types; per key, any text makes it 'string', numbers make
+    it 'bigint' when all are integers and 'double' otherwise, booleans alone
+    'boolean', and a key that is null everywhere 'string'. Key names are
+    case-sensitive. ``_corrupt_record`` ('string') is listed when a
+    non-blank document is not a valid JSON object.
+    """
+    spark = docs.sparkSession
+    parsed = docs.where(~F.coalesce(F.col(text).rlike(r"^\s*$"), F.lit(True))).select(
+        F.try_parse_json(F.col(text)).alias("v")
+    )
+    is_object = F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
+    flagged = parsed.select("v", is_object.alias("obj"))
+    fields = flagged.where("obj").lateralJoin(spark.tvf.variant_explode(F.col("v").outer()))
+    kinds = fields.select("key", F.schema_of_variant("value").alias("t"))
+    integer = (F.col("t") == "BIGINT") | F.col("t").rlike(r"^DECIMAL\(\d+,0\)$")
+    fraction = (F.col("t") == "DOUBLE") | (F.col("t").startswith("DECIMAL") & ~integer)
+    per_key = kinds.groupBy("key").agg(
+        F.max(F.col("t") == "STRING").alias("text"),
+        F.max(integer).alias("int"),
+        F.max(fraction).alias("frac"),
+        F.max(F.col("t") == "BOOLEAN").alias("bool"),
+        F.max(~F.col("t").isin("VOID", "STRING", "BOOLEAN") & ~integer & ~fraction).alias("other"),
+    )
+    data_type = (
+        F.when(F.col("text") | F.col("other"), "string")
+        .when((F.col("int") | F.col("frac")) & F.col("bool"), "string")
+        .when(F.col("frac"), "double")
+        .when(F.col("int"), "bigint")
+        .when(F.col("bool"), "boolean")
+        .otherwise("string")
+    )
+    typed = per_key.select(F.col("key").alias("field"), data_type.alias("data_type"))
+    corrupt = flagged.where(~F.col("obj")).limit(1).select(
+        F.lit("_corrupt_record").alias("field"), F.lit("string").alias("data_type")
+    )
+    return typed.unionByName(corrupt)
