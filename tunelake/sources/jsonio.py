@@ -17,6 +17,7 @@ the landing zone: decoded, with spaces kept.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,9 +64,10 @@ def relative_path(file_uri: Column, root: str, encoded: bool = True) -> Column:
     here; binaryFile's ``path`` is not.
     """
     decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B")) if encoded else file_uri
-    root_path = root.rstrip("/")
-    # File URIs look like file:///x/y or scheme://host/x/y; keep what follows the root.
-    return F.regexp_extract(decoded, "^.*?" + _regex_quote(root_path) + "/(.*)$", 1)
+    # Compare path parts only: file:/x, file:///x and /x name the same folder,
+    # and scheme://host/x keeps its host outside the match.
+    root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/")
+    return F.regexp_extract(decoded, "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?://[^/]*)?)?/*" + _regex_quote(root_path.lstrip("/")) + "/(.*)$", 1)
 
 
 def _regex_quote(text: str) -> str:
