@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunelake.functions.time import utc_date
+from tunelake.functions.time import utc_date, utc_hour
 from tunelake.operators.dedup import asc_nulls_last, desc_nulls_last
 from tunelake.operators.filters import has_text
 from tunelake.plans import star as _star
@@ -201,6 +201,28 @@ def users_changed(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def ingest_lag_by_hour(lines: DataFrame) -> DataFrame:
+    """How long landed events waited: per UTC landing date and hour of their
+    file, events with a timestamp, mean and largest minutes between the event
+    and its file's landing, and events that waited more than a day."""
+    unique = lines.dropDuplicates(["path", "line_no"]).where(~is_blank(F.col("text")))
+    rows = parse_json_column(unique, "text", ACTIVITY_SCHEMA, keep=["modified"]).where(F.col("ts").isNotNull())
+    landed_ms = F.unix_millis(F.col("modified"))
+    lag = ((landed_ms - F.col("ts")) / F.lit(60_000.0)).alias("lag")
+    timed = rows.select(utc_date(landed_ms).alias("landing_date"), utc_hour(landed_ms).alias("landing_hour"), lag)
+    return timed.groupBy("landing_date", "landing_hour").agg(
+        F.count("*").alias("events"),
+        F.avg("lag").alias("avg_lag_minutes"),
+        F.max("lag").alias("max_lag_minutes"),
+        F.count(F.when(F.col("lag") > 24 * 60, 1)).alias("late_events"),
+    )
+
+
+def ingest_lag_by_hour_at(spark: SparkSession, root: str) -> DataFrame:
+    """ingest_lag_by_hour over the lake's landed log lines."""
+    return ingest_lag_by_hour(landing_log_lines(spark, root))
+
+
 def upsert_song_catalog_at(spark: SparkSession, root: str) -> DataFrame:
     """Store dim_songs, merge the landed song files into it, return the table."""
     path = scratch_folder(spark, "songs")
@@ -352,3 +374,18 @@ FROM i JOIN n ON i.song = n.title AND i.artist = n.artist_name AND i.length = n.
 WHERE i.page = 'NextSong'
 GROUP BY n.song_id
 """
+
+INGEST_LAG_BY_HOUR_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT path, line_no, modified, text FROM landing_log_lines WHERE NOT regexp_matches(text, '^\\s*$')),
+p AS (
+  SELECT epoch_us(modified) // 1000 AS landed,
+         CASE WHEN json_valid(text) AND json_type(text, '$.ts') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract(text, '$.ts') AS BIGINT) END AS ts
+  FROM l)
+SELECT CAST(epoch_ms(landed) AS DATE) AS landing_date, CAST(hour(epoch_ms(landed)) AS INTEGER) AS landing_hour,
+       count(*) AS events, avg((landed - ts) / 60000.0) AS avg_lag_minutes,
+       max((landed - ts) / 60000.0) AS max_lag_minutes,
+       count(*) FILTER (WHERE (landed - ts) / 60000.0 > 1440) AS late_events
+FROM p WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
