@@ -20,6 +20,8 @@ from tunelake.sources.tables import listen_events
 def _is_play():
     return F.col("page") == F.lit("NextSong")
 SESSION_GAP_MS = 1_800_000
+# Item numbers per bucket when finding the previous play of a session.
+ITEMS_PER_BUCKET = 1_000
 
 
 def session_summary(activity: DataFrame) -> DataFrame:
@@ -87,15 +89,25 @@ def transitions(activity: DataFrame) -> DataFrame:
     """(from_song, to_song) for each play and the next play in its client session.
 
     Plays are ordered by itemInSession, then ts; other pages are ignored and
-    repeated rows stay in the order.
+    repeated rows stay in the order. The previous play is found with the
+    bucketed sequence operator (buckets of item numbers), so even a session
+    holding a large share of all plays is spread over many tasks.
     """
     rows = activity.where(
         _is_play() & has_text("userId") & F.col("sessionId").isNotNull()
         & F.col("itemInSession").isNotNull() & F.col("song").isNotNull()
     ).select("userId", "sessionId", "itemInSession", "ts", "song")
-    w = Window.partitionBy("userId", "sessionId").orderBy("itemInSession", "ts", "song")
-    nxt = rows.select(F.col("song").alias("from_song"), F.lead("song").over(w).alias("to_song"))
-    return nxt.where(F.col("to_song").isNotNull())
+    ordered = rows.select(
+        "userId", "sessionId", "itemInSession", F.col("ts").isNull().alias("_tn"),
+        F.coalesce("ts", F.lit(0)).alias("_t"), "song",
+    )
+    with_prev = previous_values(
+        ordered, ["userId", "sessionId"], ["itemInSession", "_tn", "_t", "song"], ["song"],
+        bucket_ms=ITEMS_PER_BUCKET,
+    )
+    return with_prev.where(F.col("prev_song").isNotNull()).select(
+        F.col("prev_song").alias("from_song"), F.col("song").alias("to_song")
+    )
 
 
 def song_transitions_top(activity: DataFrame, k: int = 50) -> DataFrame:
