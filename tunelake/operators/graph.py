@@ -14,37 +14,64 @@ from pyspark.sql import functions as F
 from tunelake.sources.scratch import checkpoint_root
 
 
+def components_of_edges(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Connected components of an edge list: (node, component), for every node on an edge.
+
+    ``component`` is the least node of the component. Each round links every
+    neighbour of a node to the least of them, first the larger neighbours,
+    then the smaller ones, which shortens a chain by a constant factor; the
+    rounds go on until the edges no longer change, and then every node points
+    at its component. Long chains need few rounds (logarithmic in practice).
+    Each round is checkpointed to the shared checkpoint folder.
+    """
+    checkpoint_root(edges.sparkSession)
+    x, y = F.col(a), F.col(b)
+    links = (
+        edges.where(x.isNotNull() & y.isNotNull())
+        .select(F.greatest(x, y).alias("u"), F.least(x, y).alias("v"))
+        .distinct().checkpoint(eager=True)
+    )
+    state = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"), F.col("u").alias("w"))
+        linked = smaller.where(F.col("u") != F.col("v")).select("u", "v").union(smaller.select(F.col("w").alias("u"), "v"))
+        loops = links.where(F.col("u") == F.col("v"))
+        links = linked.union(loops).distinct().checkpoint(eager=True)
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
+        if now == state:
+            break
+        state = now
+    nodes = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return nodes.union(roots).distinct()
+
+
 def linked_components(
     memberships: DataFrame,
     nodes: DataFrame,
     node: str = "node",
     group: str = "group",
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Connected components of nodes linked by sharing a group.
 
     ``memberships`` holds (node, group) pairs; ``nodes`` every node (those
     without a group form their own component). Returns (node, component,
-    size) with ``component`` the least node id in the component. Labels are
-    propagated node -> group -> node with ``min`` until none changes; the
-    number of rounds grows with the component diameter, not with the data.
+    size) with ``component`` the least node id in the component. Each member
+    of a group is linked to the group's least member, so the edges grow with
+    the memberships, not with pairs of members.
     """
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
-    links = memberships.select(node, group).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = links.join(labels, node).groupBy(group).agg(F.min("label").alias("g"))
-        reach = links.join(group_min, group).groupBy(node).agg(F.min("g").alias("c"))
-        updated = labels.join(reach, node, "left").select(
-            node, F.least("label", F.coalesce("c", "label")).alias("label"), (F.col("c") < F.col("label")).alias("moved")
-        ).checkpoint(eager=True)
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select(node, "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "size")
+    links = memberships.select(F.col(node).alias("a"), F.col(group).alias("g")).where(F.col("g").isNotNull())
+    leaders = links.groupBy("g").agg(F.min("a").alias("b"))
+    found = components_of_edges(links.join(leaders, "g").select("a", "b"))
+    labels = nodes.select(F.col(node).alias("node")).distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(node), "component", "size")
 
 
 def pagerank(
