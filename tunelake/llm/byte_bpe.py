@@ -42,6 +42,7 @@ class ByteBpe:
         self._bytes_of_id = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for piece, i in vocabulary.items():
             self._bytes_of_id[i] = len(piece)  # one character stands for one byte
+        self._marks = dict(zip(",.", self._whole([",", "."])))
         self._words = WordCache(self._encode_words)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -49,17 +50,22 @@ class ByteBpe:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words, each with a space before it; plain words are encoded as one line and cut apart."""
+        """Ids of words, each with a space before it; plain words are encoded as one line and cut apart.
+
+        No token joins a letter to a full stop or comma, so a word followed by one is encoded without it.
+        """
         out: dict[str, bytes] = {}
         odd = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
         out.update(zip(odd, self._whole([" " + w for w in odd])))
-        plain = [w for w in words if w not in out]
+        marked = [w for w in words if w[-1:] in self._marks and w[-2:-1].isalpha()]
+        plain = list(set(words).difference(odd, marked).union(w[:-1] for w in marked))
         if plain:
             line = self._whole([" " + " ".join(plain)])[0]
             ends = np.cumsum(self._bytes_of_id[np.frombuffer(line, dtype="<u4")])
             wanted = np.cumsum(np.fromiter((len(w.encode("utf-8")) + 1 for w in plain), dtype=np.int64, count=len(plain)))
             cuts = (4 * (np.searchsorted(ends, wanted) + 1)).tolist()
             out.update((w, line[a:b]) for w, a, b in zip(plain, [0, *cuts], cuts))
+        out.update((w, out[w[:-1]] + self._marks[w[-1]]) for w in marked)
         return [out[w] for w in words]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -81,14 +87,18 @@ def encoder(definition: str) -> ByteBpe:
 
 
 def token_ids(text: Column, definition: str, end_id: int) -> Column:
-    """Ids of a text column as little-endian unsigned 32-bit numbers, with ``end_id`` at the end.
+    """Ids of a text column as little-endian unsigned 16-bit numbers, with ``end_id`` at the end.
 
-    ``definition`` is the content of a tokenizer file, so executors need no file.
+    ``definition`` is the content of a tokenizer file, so executors need no
+    file. The vocabulary must have at most 65,536 ids.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
+    if Tokenizer.from_str(definition).get_vocab_size() > 1 << 16:
+        raise ValueError("the vocabulary has over 65,536 ids")
+    end = np.array([end_id], dtype="<u2").tobytes()
 
     @F.pandas_udf(T.BinaryType())
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids + end for ids in encoder(definition).encode(texts.tolist())], dtype=object)
+        found = encoder(definition).encode(texts.tolist())
+        return pd.Series([np.frombuffer(ids, dtype="<u4").astype("<u2").tobytes() + end for ids in found], dtype=object)
 
     return encode(text)

@@ -108,7 +108,7 @@ def pack(
 
     def pack_lane(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["source", "doc_id"], kind="stable").reset_index(drop=True)
-        counts = (rows["ids"].map(len) // 4).to_numpy()
+        counts = (rows["ids"].map(len) // 2).to_numpy()
         queues = [np.asarray(g) for g in rows.groupby("source", sort=True).indices.values()]
         heads = rows.iloc[[q[0] for q in queues]]
         pieces = fill_sequences(
@@ -119,7 +119,7 @@ def pack(
         out = []
         for q, document, start, taken, sequence, offset in pieces:
             i = queues[q][document]
-            part = ids[i][4 * start : 4 * (start + taken)]
+            part = np.frombuffer(ids[i], dtype="<u2")[start : start + taken].astype("<u4").tobytes()
             out.append((doc_ids[i], start, taken, zlib.crc32(part), counts[i], (int(key[0]) << 32) + sequence, offset, names[i], part))
         packed = pd.DataFrame(out, columns=[field.split()[0] for field in PIECES.split(", ")])
         return packed.assign(doc_id=pd.array([piece[0] for piece in out], dtype="Int64"))
@@ -129,7 +129,7 @@ def pack(
 
 def _opening_credits(tokens: DataFrame, mixture: dict[str, float] | None) -> DataFrame:
     """(lane, source, share, credit): each source's target share and what earlier lanes still owe it."""
-    counts = tokens.groupBy("lane", "source").agg(F.sum(F.length("ids") / 4).alias("n")).checkpoint(eager=True)
+    counts = tokens.groupBy("lane", "source").agg(F.sum(F.length("ids") / 2).alias("n")).checkpoint(eager=True)
     sources = counts.groupBy("source").agg(F.sum("n").alias("weight"))
     if mixture is not None:
         given = F.create_map(*[F.lit(x) for pair in mixture.items() for x in pair])

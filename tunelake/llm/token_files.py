@@ -46,20 +46,26 @@ BLOCKS = (
 _SLOTS = 1 << 18
 
 
-def _frequent_pairs(symbols: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs as codes (first << 32 | second), and the code of each position."""
+def _frequent_pairs(symbols: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pairs (first << 32 | second), the positions where they start, and which pair it is there."""
     codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    slots = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
-    slots = np.where((symbols[:-1] == end_id) | (symbols[1:] == end_id), np.uint64(_SLOTS), slots).astype(np.int64)
+    slots = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
+    ends = np.flatnonzero(symbols == end_id)
+    slots[ends[ends < len(slots)]] = _SLOTS
+    slots[ends[ends > 0] - 1] = _SLOTS
     counts = np.bincount(slots, minlength=_SLOTS + 1)
     counts[_SLOTS] = 0
     top = np.argpartition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND:]
     chosen = np.zeros(_SLOTS + 1, dtype=bool)
     chosen[top[counts[top] >= LEAST_COUNT]] = True
-    pairs, times = np.unique(codes[chosen[slots]], return_counts=True)
-    keep = times >= LEAST_COUNT
-    pairs, times = pairs[keep], times[keep]
-    return np.sort(pairs[np.argsort(-times, kind="stable")[:PAIRS_PER_ROUND]]), codes
+    at = np.flatnonzero(chosen[slots])
+    pairs, which, times = np.unique(codes[at], return_inverse=True, return_counts=True)
+    kept = np.argsort(-times, kind="stable")[:PAIRS_PER_ROUND]
+    kept = kept[times[kept] >= LEAST_COUNT]
+    number = np.full(len(pairs), -1)
+    number[kept] = np.arange(len(kept))
+    which = number[which]
+    return pairs[kept], at[which >= 0], which[which >= 0]
 
 
 def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -68,18 +74,17 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, list
     next_symbol = int(symbols.max()) + 1 if len(symbols) else 1
     rules, rounds = [], []
     while len(symbols) > 2:
-        pairs, codes = _frequent_pairs(symbols, end_id)
+        pairs, at, which = _frequent_pairs(symbols, end_id)
         if not len(pairs):
             break
-        which = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
-        at = np.flatnonzero(pairs[which] == codes)
         # Of pairs that overlap in a row, every other one is replaced.
         fresh = np.concatenate(([True], np.diff(at) > 1))
         run_start = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+        replaced = (np.arange(len(at)) - run_start) % 2 == 0
+        at, which = at[replaced], which[replaced]
         if len(at) < LEAST_GAIN * len(symbols):
             break
-        symbols[at] = which[at] + next_symbol
+        symbols[at] = which + next_symbol
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
         symbols = symbols[stays]

@@ -1,15 +1,16 @@
 """Encode texts word by word, encoding each distinct word of a batch once.
 
 Both tokenizers used here never let a token cross the start of a word, so a
-text's ids are its words' ids put together. Frequent words are kept between
-batches; the table is emptied when it reaches its limit, which bounds memory.
+text's ids are its words' ids put together. Words are kept between batches in
+two tables: when the newer one is full it becomes the older one, and words still
+in use move on to the next. This bounds memory and keeps frequent words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-#: Words kept per Python worker.
+#: Words in each of the two tables of a Python worker.
 MAX_WORDS = 300_000
 #: Characters of text whose words are looked up together.
 BATCH_CHARS = 1 << 20
@@ -22,12 +23,15 @@ class WordCache:
         self._encode = encode_words
         self._max = max_words
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts that are given as their words."""
         if len(self._known) > self._max:
-            self._known.clear()
-        new = list(set().union(*texts).difference(self._known))
+            self._known, self._older = {}, self._known
+        missing = set().union(*texts).difference(self._known)
+        self._known.update((w, self._older[w]) for w in missing & self._older.keys())
+        new = list(missing.difference(self._older))
         if new:
             self._known.update(zip(new, self._encode(new)))
         look = self._known.__getitem__
