@@ -107,7 +107,7 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     sums = np.zeros(n, dtype=np.uint64)
     for k in range(width):
         part = np.zeros(n, dtype=np.uint64)
-        part[: n - k] = mix(words.hashes[k:] ^ salt[k])
+        part[: max(0, n - k)] = mix(words.hashes[k:] ^ salt[k])
         inside = np.arange(n) + k < words.bounds[1:][words.text] if n else np.zeros(0, dtype=bool)
         sums += np.where(inside, part, np.uint64(0))
     per_text = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
