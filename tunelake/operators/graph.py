@@ -8,6 +8,8 @@ at most a few rounds. Convergence is tested with one small aggregate job.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ def components_of_edges(edges: DataFrame, a: str = "a", b: str = "b") -> DataFra
         state = now
     nodes = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component"))
-    return nodes.union(roots).distinct()
+    # An edge from a node to itself stays beside the node's link to a lesser one.
+    return nodes.union(roots).groupBy("node").agg(F.min("component").alias("component"))
 
 
 def linked_components(
@@ -81,7 +84,6 @@ def pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 1000,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly.
@@ -113,7 +115,7 @@ def pagerank(
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = nodes.where(~F.col("has_out")).count() / n
     held: DataFrame | None = None
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         contrib = links.join(ranks.select(F.col("node").alias("s"), "rank"), "s").groupBy(
             F.col("d").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
