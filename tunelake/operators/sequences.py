@@ -70,14 +70,16 @@ def forward_fill(
     """Add ``out``: the last non-null ``value`` at or before each row of the key.
 
     Equivalent to ``last(value, ignorenulls) over (partition by keys order by
-    order rows between unbounded preceding and current row)``. Rows before the
-    first non-null value of their bucket take the carry from earlier buckets.
+    order range between unbounded preceding and current row)``: rows with equal
+    order share their value, so the result does not depend on how such rows are
+    sorted. Rows before the first non-null value of their bucket take the carry
+    from earlier buckets.
     """
     bucket = "_bucket"
     rows = df.withColumn(bucket, _bucket(order, bucket_ms))
     local_w = (
         Window.partitionBy(*keys, bucket).orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = rows.withColumn("_ff_local", F.last(F.col(value), ignorenulls=True).over(local_w))
 

@@ -140,8 +140,12 @@ def append_to_partitions(spark: SparkSession, path: str, schema: T.StructType, r
     checkpoint_root(spark)
     touched = rows.select(*by).distinct()
     current = read_table_back(spark, path, schema)
+    # Plain equality lets Spark prune partitions at run time; partitions of null values are matched apart.
+    without_value = lambda df: reduce(lambda a, b: a | b, [df[c].isNull() for c in by])
     cond = reduce(lambda a, b: a & b, [current[c].eqNullSafe(touched[c]) for c in by])
-    existing = current.join(touched, cond, "left_semi")
+    existing = current.join(touched, by, "left_semi").union(
+        current.where(without_value(current)).join(touched.where(without_value(touched)), cond, "left_semi")
+    )
     content = existing.unionByName(rows.select(*schema.fieldNames())).checkpoint(eager=True)
     overwrite_partitions(content, path, by)
 

@@ -116,13 +116,34 @@ def matching_files(spark: SparkSession, root: str, glob: str, fmt: str = "binary
 
 
 def _text_files(spark: SparkSession, root: str, glob: str, whole_file: bool) -> DataFrame:
-    df = matching_files(spark, root, glob, fmt="text", wholetext=whole_file)
+    # Only line feeds end a line; a carriage return inside one is white space.
+    df = matching_files(spark, root, glob, fmt="text", wholetext=whole_file, lineSep="\n")
     return df.select("path", "value")
 
 
-def _parsed(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
-    parsed = F.from_json(F.col(text), schema)
-    return df.select("path", *[parsed.getField(f.name).alias(f.name) for f in schema.fields])
+def json_object(text: Column) -> Column:
+    """The VARIANT of a text that is exactly one valid JSON object, else null.
+
+    Spark's parsers stop at the end of the first value, so the text must also
+    parse inside a list and inside an object: text after the object, or a
+    second object, then makes it invalid. Repeated keys are invalid too.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    first = F.try_variant_get(listed, "$[0]", "variant")
+    return F.when(named.isNotNull() & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
+def _fits(doc: Column, field: T.StructField) -> Column:
+    """Whether a JSON object's value for a field has the declared type, is null or is absent."""
+    kind = F.schema_of_variant(F.try_variant_get(doc, f"$.{field.name}", "variant"))
+    if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
+        ok = kind.isin("BIGINT", "VOID")
+    elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        ok = kind.isin("BIGINT", "DOUBLE", "FLOAT", "VOID") | kind.startswith("DECIMAL")
+    else:
+        ok = kind.isin("STRING", "VOID")
+    return F.coalesce(ok, F.lit(True))
 
 
 def parse_json_lines(spark: SparkSession, root: str, glob: str, schema: T.StructType) -> DataFrame:
@@ -133,7 +154,7 @@ def parse_json_lines(spark: SparkSession, root: str, glob: str, schema: T.Struct
     """
     lines = _text_files(spark, root, glob, whole_file=False)
     lines = lines.where(~F.col("value").rlike(r"^\s*$"))
-    return _parsed(lines, "value", schema)
+    return parse_json_column(lines, "value", schema, keep=["path"])
 
 
 def parse_json_documents(spark: SparkSession, root: str, glob: str, schema: T.StructType) -> DataFrame:
@@ -141,14 +162,17 @@ def parse_json_documents(spark: SparkSession, root: str, glob: str, schema: T.St
     possibly over several lines. Files with an empty or blank body give no row."""
     files = _text_files(spark, root, glob, whole_file=True)
     files = files.where(~F.col("value").rlike(r"^\s*$"))
-    return _parsed(files, "value", schema)
+    return parse_json_column(files, "value", schema, keep=["path"])
 
 
 def parse_json_column(df: DataFrame, text: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse a text column holding one JSON object per row with a declared
     schema: invalid text gives nulls, a mistyped value nulls that field."""
-    parsed = F.from_json(F.col(text), schema)
-    return df.select(*keep, *[parsed.getField(f.name).alias(f.name) for f in schema.fields])
+    rows = df.withColumn("_doc", json_object(F.col(text))).withColumn("_parsed", F.from_json(F.col(text), schema))
+    valid = F.col("_doc").isNotNull()
+    return rows.select(*keep, *[
+        F.when(valid & _fits(F.col("_doc"), f), F.col("_parsed").getField(f.name)).alias(f.name) for f in schema.fields
+    ])
 
 
 def json_type_name(value: Column) -> Column:
@@ -172,23 +196,14 @@ def json_validation(doc: Column, schema: T.StructType) -> tuple[Column, Column]:
     """(is_object, has_type_mismatch) for a parsed JSON document against a
     declared schema.
 
-    ``doc`` is the VARIANT from ``try_parse_json`` (null for invalid JSON);
+    ``doc`` is the VARIANT from ``json_object`` (null for invalid JSON);
     ``schema_of_variant`` gives each field's JSON type. A field is mistyped
     when it holds text where a number is declared, a non-integer where an
     integer is declared, or a non-text value where text is declared. Null
     values and missing or extra keys are fine.
     """
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    checks = []
-    for field in schema.fields:
-        kind = F.schema_of_variant(F.try_variant_get(doc, f"$.{field.name}", "variant"))
-        if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-            ok = kind.isin("BIGINT", "VOID")
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            ok = kind.isin("BIGINT", "DOUBLE", "VOID") | kind.startswith("DECIMAL")
-        else:
-            ok = kind.isin("STRING", "VOID")
-        checks.append(F.coalesce(~ok, F.lit(False)))
+    is_object = doc.isNotNull()
+    checks = [~_fits(doc, field) for field in schema.fields]
     bad = F.greatest(*checks) if len(checks) > 1 else checks[0]
     return is_object, is_object & bad
 

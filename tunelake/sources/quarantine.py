@@ -1,6 +1,6 @@
 """Validation of landed JSON: load what parses, set aside what cannot, with a reason.
 
-Validation runs inside Spark: ``try_parse_json`` tells whether text is one
+Validation runs inside Spark: ``json_object`` tells whether text is one
 JSON object and ``schema_of_variant`` gives each declared field's JSON type.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunelake.sources.jsonio import json_validation, parse_json_column
+from tunelake.sources.jsonio import json_object, json_validation, parse_json_column
 
 
 def is_blank(text: Column) -> Column:
@@ -22,7 +22,7 @@ def classify_log_lines(lines: DataFrame, schema: T.StructType, text: str = "text
     """Add ``reason`` to non-blank lines: null when the line loads,
     'malformed' when it is not one JSON object, else 'type_mismatch' when a
     declared field holds a value of the wrong JSON type. Blank lines are dropped."""
-    parsed = lines.where(~is_blank(F.col(text))).withColumn("_doc", F.try_parse_json(F.col(text)))
+    parsed = lines.where(~is_blank(F.col(text))).withColumn("_doc", json_object(F.col(text)))
     is_object, mismatch = json_validation(F.col("_doc"), schema)
     reason = F.when(~is_object, "malformed").when(mismatch, "type_mismatch")
     return parsed.withColumn("reason", reason).drop("_doc")
@@ -32,7 +32,7 @@ def classify_song_files(files: DataFrame, schema: T.StructType, key: str = "song
                         body: str = "body") -> DataFrame:
     """Add ``reason`` to each file: the first of 'empty', 'malformed',
     'type_mismatch', 'missing_key' (``key`` absent or null) that applies, else null."""
-    parsed = files.withColumn("_doc", F.try_parse_json(F.col(body)))
+    parsed = files.withColumn("_doc", json_object(F.col(body)))
     is_object, mismatch = json_validation(F.col("_doc"), schema)
     key_value = F.try_variant_get(F.col("_doc"), f"$.{key}", "string")
     reason = (
