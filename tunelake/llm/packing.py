@@ -106,13 +106,14 @@ def pack(
     )
     credits = _opening_credits(tokens, mixture)
 
-    def pack_lane(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_lane(key: tuple, rows: pd.DataFrame, credits: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["source", "doc_id"], kind="stable").reset_index(drop=True)
         counts = (rows["ids"].map(len) // 2).to_numpy()
-        queues = [np.asarray(g) for g in rows.groupby("source", sort=True).indices.values()]
-        heads = rows.iloc[[q[0] for q in queues]]
+        by_source = rows.groupby("source", sort=True).indices
+        queues = [np.asarray(g) for g in by_source.values()]
+        owed = credits.set_index("source").loc[list(by_source)]
         pieces = fill_sequences(
-            [counts[q] for q in queues], heads["share"].to_numpy(), heads["credit"].to_numpy(), length
+            [counts[q] for q in queues], owed["share"].to_numpy(), owed["credit"].to_numpy(), length
         )
         ids, names = rows["ids"].tolist(), rows["source"].tolist()
         doc_ids = [None if missing else d for d, missing in zip(rows["doc_id"].tolist(), rows["no_id"])]
@@ -124,7 +125,7 @@ def pack(
         packed = pd.DataFrame(out, columns=[field.split()[0] for field in PIECES.split(", ")])
         return packed.assign(doc_id=pd.array([piece[0] for piece in out], dtype="Int64"))
 
-    return tokens.join(credits, ["lane", "source"]).groupBy("lane").applyInPandas(pack_lane, PIECES)
+    return tokens.groupBy("lane").cogroup(credits.groupBy("lane")).applyInPandas(pack_lane, PIECES)
 
 
 def _opening_credits(tokens: DataFrame, mixture: dict[str, float] | None) -> DataFrame:
@@ -143,7 +144,7 @@ def _opening_credits(tokens: DataFrame, mixture: dict[str, float] | None) -> Dat
         counts.withColumn("given", F.coalesce(F.sum("n").over(before), F.lit(0.0)))
         .join(lanes, "lane").join(sources, "source")
         .withColumn("share", F.col("weight") / F.lit(total))
-        .select("lane", "source", "share", (F.col("share") * F.col("packed") - F.col("given")).alias("credit"))
+        .select(*[F.col(c).alias(c) for c in ("lane", "source", "share")], (F.col("share") * F.col("packed") - F.col("given")).alias("credit"))
     )
 
 
