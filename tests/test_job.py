@@ -9,11 +9,16 @@ import json
 import os
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tunelake.plans.incremental import upsert_songs_table
+from tunelake.plans import star
+from tunelake.plans.incremental import load_log_batch, rows_of_touched_partitions, upsert_songs_table, write_play_tables
 from tunelake.plans.job import LakeLayout, run_lake_etl, written_partitions
-from tunelake.schemas import SONGS_SCHEMA
-from tunelake.sources.parquet import parquet_sink, read_table_back
+from tunelake.schemas import ACTIVITY_SCHEMA, CATALOG_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA
+from tunelake.sources.parquet import read_table_back
+from tunelake.sources.versions import publish_version, read_version
+from tunelake.streaming.jobs import ingest_log_files, loads_per_file
 
 JAN = 1735689600000  # 2025-01-01 00:00:00 UTC
 FEB = 1738368000000  # 2025-02-01 00:00:00 UTC
@@ -98,7 +103,7 @@ def test_missing_input_stops_before_any_write(spark, scratch_dir):
 def test_song_upsert_is_idempotent(spark, scratch_dir):
     path = f"{scratch_dir}/songs"
     base = spark.createDataFrame([("S1", "Old", 1999, 1.0, "AR1"), ("S2", "Keep", 0, 2.0, "AR2")], SONGS_SCHEMA)
-    parquet_sink(base, path)
+    publish_version(base, path)
     updates = spark.createDataFrame(
         [("S1", "New", None, 1.5, "AR1", None, None, None, None), ("S3", "Added", 2020, 3.0, "AR3", None, None, None, None)],
         "song_id string, title string, year int, duration double, artist_id string, "
@@ -107,4 +112,47 @@ def test_song_upsert_is_idempotent(spark, scratch_dir):
     once = sorted(tuple(r) for r in upsert_songs_table(spark, path, updates).collect())
     twice = sorted(tuple(r) for r in upsert_songs_table(spark, path, updates).collect())
     assert once == twice == [("S1", "New", None, 1.5, "AR1"), ("S2", "Keep", 0, 2.0, "AR2"), ("S3", "Added", 2020, 3.0, "AR3")]
-    assert read_table_back(spark, path, SONGS_SCHEMA).columns == SONGS_SCHEMA.fieldNames()
+    assert read_version(spark, path).columns == SONGS_SCHEMA.fieldNames()
+    broken = updates.withColumn("title", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(PySparkException):
+        upsert_songs_table(spark, path, broken)
+    assert sorted(tuple(r) for r in read_version(spark, path).collect()) == once
+
+
+def _activity(spark, *events):
+    lines = spark.createDataFrame([(e,) for e in events], "line string")
+    return lines.select(F.from_json("line", ACTIVITY_SCHEMA).alias("event")).select("event.*")
+
+
+def test_log_batch_updates_songplays_time_and_users(spark, scratch_dir):
+    song = {"song_id": "S1", "title": "Tide", "year": 2001, "duration": 200.0, "artist_id": "AR1", "artist_name": "Band"}
+    catalog = spark.createDataFrame([tuple(song.get(c) for c in CATALOG_SCHEMA.fieldNames())], CATALOG_SCHEMA)
+    old = _activity(spark, _event("1", JAN + 5, "free"), _event("2", FEB + 9, "paid"))
+    new = _activity(spark, _event("1", JAN + 5, "free"), _event("1", JAN + 8, "paid"), _event("7", None, "free"))
+    silver = f"{scratch_dir}/play-tables"
+    write_play_tables(old, catalog, silver)
+    february = {f: os.stat(f"{silver}/songplays/year=2025/month=2/{f}").st_mtime_ns
+                for f in os.listdir(f"{silver}/songplays/year=2025/month=2")}
+    loaded = load_log_batch(spark, silver, catalog, new)
+    rows = star.plays(old.union(new))
+    as_rows = lambda df: sorted(map(repr, df.collect()))
+    assert as_rows(loaded) == as_rows(star.fact_songplays(rows, catalog))
+    assert as_rows(read_table_back(spark, f"{silver}/time", TIME_SCHEMA)) == as_rows(star.dim_time(rows))
+    assert as_rows(read_version(spark, f"{silver}/users")) == as_rows(star.dim_users(rows))
+    assert february == {f: os.stat(f"{silver}/songplays/year=2025/month=2/{f}").st_mtime_ns for f in february}
+    touched = rows_of_touched_partitions(read_table_back(spark, f"{silver}/time", TIME_SCHEMA), star.dim_time(star.plays(new)), ["year", "month"])
+    assert "dynamicpruning" in touched._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("bodies", [[], ["{}\n"], ["{}\n{}\n", " \n\n", "{}\n"]])
+def test_stopped_log_load_ends_and_restarts(spark, scratch_dir, bodies):
+    root = f"{scratch_dir}/stopped-{len(bodies)}"
+    os.makedirs(f"{root}/landing")
+    for i, body in enumerate(bodies):
+        _write(f"{root}/landing/{i}.json", body)
+    for stop in (1, 2, None):
+        loaded = ingest_log_files(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", max_files=1,
+                                  stop_after_batches=stop, run_tag=True)
+    files = spark.createDataFrame([(f"{i}.json",) for i in range(len(bodies))], "path string")
+    assert sorted(tuple(r) for r in loads_per_file(files, loaded).collect()) == [
+        (f"{i}.json", body.count("{}"), 1) for i, body in enumerate(bodies)]

@@ -5,11 +5,11 @@ file) and ``landing_song_files`` (one row per landed song file). Lines are
 parsed exactly as the compaction parses files: blank lines give no record,
 broken lines an all-null record, mistyped fields null.
 
-Merges are written the Spark way without a table format: the new content of
-the affected data is computed, checkpointed to the shared checkpoint folder
-(which cuts the lineage back to the table being replaced), and then written
-over the table, with dynamic partition overwrite where the layout allows
-replacing only the touched partitions.
+Merges need no table format. A table that is replaced whole gets a new version,
+so a merge that stops halfway leaves the old one in place. Of a partitioned
+table only the touched partitions are rewritten: their new content is
+checkpointed to the shared checkpoint folder, which cuts the lineage back to
+the files being replaced, and written with dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ from tunelake.functions.time import utc_date, utc_hour
 from tunelake.operators.dedup import asc_nulls_last, desc_nulls_last
 from tunelake.operators.filters import has_text
 from tunelake.plans import star as _star
-from tunelake.plans.star import dim_songs, dim_users, fact_songplays, plays
-from tunelake.schemas import ACTIVITY_SCHEMA, CATALOG_SCHEMA, SONGPLAYS_SCHEMA, SONGS_SCHEMA, USERS_SCHEMA
+from tunelake.plans.star import dim_songs, dim_time, dim_users, fact_songplays, plays
+from tunelake.schemas import ACTIVITY_SCHEMA, CATALOG_SCHEMA, SONGPLAYS_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA
 from tunelake.sources.jsonio import parse_json_column
-from tunelake.sources.parquet import overwrite_partitions, parquet_sink, read_table_back
+from tunelake.sources.parquet import overwrite_partitions, read_table_back
 from tunelake.sources.quarantine import is_blank
 from tunelake.sources.scratch import checkpoint_root, scratch_folder
 from tunelake.sources.tables import landing_log_lines, landing_song_files, listen_events, song_catalog
+from tunelake.sources.versions import publish_version, read_version
 
 SONG_VALUES = ["title", "year", "duration", "artist_id"]
 
@@ -73,17 +74,12 @@ def merge_songs(base: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_songs_table(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
-    """Merge updates into the stored songs table at ``path`` by song_id.
+    """Merge updates into the versioned songs table at ``path`` by song_id.
 
-    The merged table is checkpointed before it replaces the stored one, so
-    the write never reads the files it deletes. Merging the same updates
-    again gives the same table.
+    Merging the same updates again gives the same table.
     """
-    checkpoint_root(spark)
-    current = read_table_back(spark, path, SONGS_SCHEMA)
-    merged = merge_songs(current, updates).checkpoint(eager=True)
-    parquet_sink(merged.select(*SONGS_SCHEMA.fieldNames()), path)
-    return read_table_back(spark, path, SONGS_SCHEMA)
+    publish_version(merge_songs(read_version(spark, path), updates).select(*SONGS_SCHEMA.fieldNames()), path)
+    return read_version(spark, path)
 
 
 def _user_key(ts: str = "ts") -> F.Column:
@@ -120,47 +116,62 @@ def users_from_state(state: DataFrame) -> DataFrame:
 
 
 def upsert_users(spark: SparkSession, state_path: str, users_path: str, incoming_plays: DataFrame) -> DataFrame:
-    """Merge a batch of plays into the stored user state and user table."""
-    checkpoint_root(spark)
-    state = spark.read.parquet(state_path)
-    merged = merge_user_state(state, incoming_plays).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(state_path)
-    parquet_sink(users_from_state(merged), users_path)
-    return read_table_back(spark, users_path, USERS_SCHEMA)
+    """Merge a batch of plays into the versioned user state and user table."""
+    publish_version(merge_user_state(read_version(spark, state_path), incoming_plays), state_path)
+    publish_version(users_from_state(read_version(spark, state_path)), users_path)
+    return read_version(spark, users_path)
 
 
-def append_to_partitions(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame,
-                         by: list[str]) -> None:
-    """Add rows to a partitioned table, rewriting only the partitions they touch.
+def rows_of_touched_partitions(current: DataFrame, rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows of ``current`` in partitions that ``rows`` touch.
 
-    New content of each touched partition is its current rows plus the new
-    rows; it is checkpointed and written with dynamic partition overwrite, so
-    files of untouched partitions are never opened or rewritten.
+    Plain equality lets Spark prune partitions at run time; partitions of null
+    values are matched apart.
     """
-    checkpoint_root(spark)
     touched = rows.select(*by).distinct()
-    current = read_table_back(spark, path, schema)
-    # Plain equality lets Spark prune partitions at run time; partitions of null values are matched apart.
     without_value = lambda df: reduce(lambda a, b: a | b, [df[c].isNull() for c in by])
-    cond = reduce(lambda a, b: a & b, [current[c].eqNullSafe(touched[c]) for c in by])
-    existing = current.join(touched, by, "left_semi").union(
-        current.where(without_value(current)).join(touched.where(without_value(touched)), cond, "left_semi")
+    same = reduce(lambda a, b: a & b, [current[c].eqNullSafe(touched[c]) for c in by])
+    return current.join(touched, by, "left_semi").select(*current.columns).union(
+        current.where(without_value(current)).join(touched.where(without_value(touched)), same, "left_semi")
     )
-    content = existing.unionByName(rows.select(*schema.fieldNames())).checkpoint(eager=True)
-    overwrite_partitions(content, path, by)
 
 
-def load_log_batch(
-    spark: SparkSession,
-    songplays_path: str,
-    catalog: DataFrame,
-    incoming: DataFrame,
-) -> DataFrame:
-    """Load a parsed batch of activity rows into the songplays table; only
-    the (year, month) partitions that receive rows are rewritten."""
-    new_facts = fact_songplays(plays(incoming), catalog)
-    append_to_partitions(spark, songplays_path, SONGPLAYS_SCHEMA, new_facts, ["year", "month"])
-    return read_table_back(spark, songplays_path, SONGPLAYS_SCHEMA)
+def add_to_partitions(spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame,
+                      by: list[str], distinct: bool = False) -> None:
+    """Add rows to a partitioned table, rewriting only the partitions they touch.
+
+    With ``distinct``, a row that the table already holds is not added again.
+    Files of other partitions are never opened or rewritten.
+    """
+    checkpoint_root(spark)
+    rows = rows.select(*schema.fieldNames())
+    content = rows_of_touched_partitions(read_table_back(spark, path, schema), rows, by).unionByName(rows)
+    content = content.distinct() if distinct else content
+    overwrite_partitions(content.checkpoint(eager=True), path, by)
+
+
+def write_play_tables(activity: DataFrame, catalog: DataFrame, silver: str) -> None:
+    """Write the tables under ``silver`` that log batches are later loaded into:
+    songplays and time by month, and users with the state that merges need."""
+    rows = plays(activity)
+    overwrite_partitions(fact_songplays(rows, catalog), f"{silver}/songplays", ["year", "month"])
+    overwrite_partitions(dim_time(rows), f"{silver}/time", ["year", "month"])
+    publish_version(user_state(rows), f"{silver}/user_state")
+    publish_version(users_from_state(read_version(activity.sparkSession, f"{silver}/user_state")), f"{silver}/users")
+
+
+def load_log_batch(spark: SparkSession, silver: str, catalog: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Load a parsed batch of activity rows into the play tables under ``silver``.
+
+    Of songplays and time only the months that receive rows are rewritten. Time
+    and users give the same result when a batch is loaded twice; songplays
+    does not and so comes last, so that a load that failed can be run again.
+    """
+    rows = plays(incoming)
+    add_to_partitions(spark, f"{silver}/time", TIME_SCHEMA, dim_time(rows), ["year", "month"], distinct=True)
+    upsert_users(spark, f"{silver}/user_state", f"{silver}/users", rows)
+    add_to_partitions(spark, f"{silver}/songplays", SONGPLAYS_SCHEMA, fact_songplays(rows, catalog), ["year", "month"])
+    return read_table_back(spark, f"{silver}/songplays", SONGPLAYS_SCHEMA)
 
 
 def batch_partitions_touched(lines: DataFrame) -> DataFrame:
@@ -230,7 +241,7 @@ def ingest_lag_by_hour_at(spark: SparkSession, root: str) -> DataFrame:
 def upsert_song_catalog_at(spark: SparkSession, root: str) -> DataFrame:
     """Store dim_songs, merge the landed song files into it, return the table."""
     path = scratch_folder(spark, "songs")
-    parquet_sink(dim_songs(song_catalog(spark, root)), path)
+    publish_version(dim_songs(song_catalog(spark, root)), path)
     return upsert_songs_table(spark, path, song_updates(landing_song_files(spark, root)))
 
 
@@ -238,9 +249,7 @@ def upsert_users_dim_at(spark: SparkSession, root: str) -> DataFrame:
     """Store the user state of listen_events, merge the landed plays, return users."""
     folder = scratch_folder(spark, "users")
     state_path, users_path = f"{folder}/state", f"{folder}/users"
-    state = user_state(plays(listen_events(spark, root)))
-    state.write.mode("overwrite").parquet(state_path)
-    parquet_sink(users_from_state(spark.read.parquet(state_path)), users_path)
+    publish_version(user_state(plays(listen_events(spark, root))), state_path)
     incoming = plays(incoming_activity(landing_log_lines(spark, root)))
     return upsert_users(spark, state_path, users_path, incoming)
 
@@ -252,11 +261,11 @@ def users_changed_by_batch_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_log_load_at(spark: SparkSession, root: str) -> DataFrame:
-    """Write songplays from listen_events, then load the landed log lines into it."""
-    path = scratch_folder(spark, "songplays")
+    """Write the play tables from listen_events, load the landed log lines into them, return songplays."""
+    silver = scratch_folder(spark, "play-tables")
     catalog = song_catalog(spark, root)
-    overwrite_partitions(fact_songplays(plays(listen_events(spark, root)), catalog), path, ["year", "month"])
-    return load_log_batch(spark, path, catalog, incoming_activity(landing_log_lines(spark, root)))
+    write_play_tables(listen_events(spark, root), catalog, silver)
+    return load_log_batch(spark, silver, catalog, incoming_activity(landing_log_lines(spark, root)))
 
 
 def batch_partitions_touched_at(spark: SparkSession, root: str) -> DataFrame:
