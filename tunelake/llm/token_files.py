@@ -46,26 +46,33 @@ BLOCKS = (
 _SLOTS = 1 << 18
 
 
-def _frequent_pairs(symbols: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent pairs (first << 32 | second), the positions where they start, and which pair it is there."""
+def _frequent_pairs(symbols: np.ndarray, end_id: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pairs (first << 32 | second), the positions where they start, and which pair it is there.
+
+    Pairs are counted by hash. Of pairs that share a slot one is taken; as the
+    hash differs by ``turn``, the others have slots of their own in later rounds.
+    """
     codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    slots = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
+    slots = ((codes * np.uint64(0x9E3779B97F4A7C15 + 2 * turn)) >> np.uint64(46)).astype(np.int64)
     ends = np.flatnonzero(symbols == end_id)
     slots[ends[ends < len(slots)]] = _SLOTS
     slots[ends[ends > 0] - 1] = _SLOTS
     counts = np.bincount(slots, minlength=_SLOTS + 1)
     counts[_SLOTS] = 0
     top = np.argpartition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND:]
-    chosen = np.zeros(_SLOTS + 1, dtype=bool)
-    chosen[top[counts[top] >= LEAST_COUNT]] = True
-    at = np.flatnonzero(chosen[slots])
-    pairs, which, times = np.unique(codes[at], return_inverse=True, return_counts=True)
-    kept = np.argsort(-times, kind="stable")[:PAIRS_PER_ROUND]
-    kept = kept[times[kept] >= LEAST_COUNT]
-    number = np.full(len(pairs), -1)
-    number[kept] = np.arange(len(kept))
-    which = number[which]
-    return pairs[kept], at[which >= 0], which[which >= 0]
+    top = top[counts[top] >= LEAST_COUNT]
+    number = np.full(_SLOTS + 1, -1, dtype=np.int32)
+    number[top] = np.arange(len(top))
+    which = number[slots]
+    at = np.flatnonzero(which >= 0)
+    which, codes = which[at], codes[at]
+    pairs = np.zeros(len(top), dtype=np.uint64)
+    pairs[which] = codes
+    taken = pairs[which] == codes
+    at, which = at[taken], which[taken]
+    kept = np.bincount(which, minlength=len(top)) >= LEAST_COUNT
+    number = np.cumsum(kept) - 1
+    return pairs[kept], at[kept[which]], number[which[kept[which]]]
 
 
 def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -74,7 +81,7 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, list
     next_symbol = int(symbols.max()) + 1 if len(symbols) else 1
     rules, rounds = [], []
     while len(symbols) > 2:
-        pairs, at, which = _frequent_pairs(symbols, end_id)
+        pairs, at, which = _frequent_pairs(symbols, end_id, len(rounds))
         if not len(pairs):
             break
         # Of pairs that overlap in a row, every other one is replaced.
