@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.plans.star import dim_songs
+from tunelake.operators.dedup import asc_nulls_last
+from tunelake.operators.filters import project_rename
+from tunelake.plans.star import DIM_ARTISTS_SQL, dim_songs
+from tunelake.schemas import ARTISTS_MAPPING
 from tunelake.sources.tables import song_catalog
 
 VERSION_COLUMNS = [
@@ -59,6 +62,29 @@ def songs_by_release_year(catalog: DataFrame) -> DataFrame:
     )
 
 
+def artist_dim_conflict_resolution(catalog: DataFrame) -> DataFrame:
+    """The artist dimension with conflicting attributes settled by a vote.
+
+    Each distinct combination of name, location and coordinates gets one vote
+    per distinct song delivered with it; the artist keeps the combination with
+    most votes, of equals the one ``dim_artists`` would keep. ``differs`` tells
+    where the two dimensions disagree. Both choices are partial aggregates over
+    the candidates, so an artist of very many songs is reduced map-side.
+    """
+    artists = project_rename(catalog, {**ARTISTS_MAPPING, "song_id": "song_id"})
+    values = [c for c in artists.columns if c not in ("artist_id", "song_id")]
+    candidates = artists.groupBy("artist_id", *values).agg(F.count_distinct("song_id").alias("votes"))
+    in_order = [field for c in values for field in asc_nulls_last(c)]
+    kept = F.struct(*values)
+    chosen = candidates.groupBy("artist_id").agg(
+        F.min_by(F.struct(kept.alias("kept"), "votes"), F.struct(-F.col("votes"), *in_order)).alias("voted"),
+        F.min_by(kept, F.struct(*in_order)).alias("plain"),
+    )
+    return chosen.select(
+        "artist_id", "voted.kept.*", "voted.votes", (~F.col("voted.kept").eqNullSafe(F.col("plain"))).alias("differs")
+    )
+
+
 def catalog_conflicting_songs_at(spark: SparkSession, root: str) -> DataFrame:
     """catalog_conflicting_songs over the lake's song_catalog."""
     return catalog_conflicting_songs(song_catalog(spark, root))
@@ -79,6 +105,11 @@ def songs_by_release_year_at(spark: SparkSession, root: str) -> DataFrame:
     return songs_by_release_year(song_catalog(spark, root))
 
 
+def artist_dim_conflict_resolution_at(spark: SparkSession, root: str) -> DataFrame:
+    """artist_dim_conflict_resolution over the lake's song_catalog."""
+    return artist_dim_conflict_resolution(song_catalog(spark, root))
+
+
 # DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 CATALOG_CONFLICTING_SONGS_SQL = """
@@ -116,3 +147,19 @@ WITH s AS (
 SELECT year, count(*) AS songs, avg(duration) AS avg_duration
 FROM s WHERE rn = 1 AND song_id IS NOT NULL GROUP BY year
 """
+
+ARTIST_DIM_CONFLICT_RESOLUTION_SQL = f"""
+WITH c AS (
+  SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+         artist_longitude AS longitude, count(DISTINCT song_id) AS votes
+  FROM song_catalog GROUP BY ALL),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY votes DESC, name ASC NULLS LAST,
+              location ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
+  FROM c)
+SELECT v.artist_id, v.name, v.location, v.latitude, v.longitude, v.votes,
+       v.name IS DISTINCT FROM d.name OR v.location IS DISTINCT FROM d.location
+       OR v.latitude IS DISTINCT FROM d.latitude OR v.longitude IS DISTINCT FROM d.longitude AS differs
+FROM v JOIN ({DIM_ARTISTS_SQL}) d ON v.artist_id IS NOT DISTINCT FROM d.artist_id
+WHERE v.rn = 1
+"""

@@ -23,10 +23,11 @@ from pyspark.sql import types as T
 from tunelake.functions.time import utc_date, utc_hour
 from tunelake.operators.dedup import asc_nulls_last, desc_nulls_last
 from tunelake.operators.filters import has_text
+from tunelake.operators.sequences import previous_values
 from tunelake.plans import star as _star
 from tunelake.plans.star import dim_songs, dim_time, dim_users, fact_songplays, plays
 from tunelake.schemas import ACTIVITY_SCHEMA, CATALOG_SCHEMA, SONGPLAYS_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA
-from tunelake.sources.jsonio import parse_json_column
+from tunelake.sources.jsonio import json_object, parse_json_column
 from tunelake.sources.parquet import overwrite_partitions, read_table_back
 from tunelake.sources.quarantine import is_blank
 from tunelake.sources.scratch import checkpoint_root, scratch_folder
@@ -37,27 +38,28 @@ SONG_VALUES = ["title", "year", "duration", "artist_id"]
 
 
 def incoming_activity(lines: DataFrame) -> DataFrame:
-    """Landed log lines parsed with the declared activity schema, with ``path``.
+    """Landed log lines parsed with the declared activity schema, with ``path``."""
+    return parse_json_column(lines.where(~is_blank(F.col("text"))), "text", ACTIVITY_SCHEMA, keep=["path"])
 
-    Rows that repeat a (path, line_no) are copies of one line and load once.
+
+def usable_song_files(files: DataFrame) -> DataFrame:
+    """Landed '.json' files at any depth, parsed with the declared catalog schema.
+
+    Empty bodies, bodies that are not an object and those without a song_id are ignored.
     """
-    unique = lines.dropDuplicates(["path", "line_no"]).where(~is_blank(F.col("text")))
-    return parse_json_column(unique, "text", ACTIVITY_SCHEMA, keep=["path"])
+    json_files = files.where(F.col("path").endswith(".json") & ~is_blank(F.col("body")))
+    parsed = parse_json_column(json_files, "body", CATALOG_SCHEMA, keep=["path", "modified"])
+    return parsed.where(F.col("song_id").isNotNull())
 
 
 def song_updates(files: DataFrame) -> DataFrame:
     """The newest usable landed version of each song.
 
-    Landed '.json' files at any depth are parsed with the declared catalog
-    schema; empty bodies, bodies that are not an object and those without a
-    song_id are ignored. Per song_id the file with the latest ``modified``
-    wins, ties going to the greatest path; it is chosen with a partial
-    aggregate, so a song landed many times is reduced map-side.
+    Per song_id the file with the latest ``modified`` wins, ties going to the
+    greatest path; it is chosen with a partial aggregate, so a song landed many
+    times is reduced map-side.
     """
-    json_files = files.where(F.col("path").endswith(".json") & ~is_blank(F.col("body")))
-    parsed = parse_json_column(json_files, "body", CATALOG_SCHEMA, keep=["path", "modified"])
-    usable = parsed.where(F.col("song_id").isNotNull())
-    newest = usable.groupBy("song_id").agg(
+    newest = usable_song_files(files).groupBy("song_id").agg(
         F.max(F.struct("modified", "path", *[F.col(c) for c in CATALOG_SCHEMA.fieldNames() if c != "song_id"])).alias("u")
     )
     return newest.select(
@@ -220,8 +222,7 @@ def ingest_lag_by_hour(lines: DataFrame) -> DataFrame:
     """How long landed events waited: per UTC landing date and hour of their
     file, events with a timestamp, mean and largest minutes between the event
     and its file's landing, and events that waited more than a day."""
-    unique = lines.dropDuplicates(["path", "line_no"]).where(~is_blank(F.col("text")))
-    rows = parse_json_column(unique, "text", ACTIVITY_SCHEMA, keep=["modified"]).where(F.col("ts").isNotNull())
+    rows = parse_json_column(lines.where(~is_blank(F.col("text"))), "text", ACTIVITY_SCHEMA, keep=["modified"]).where(F.col("ts").isNotNull())
     landed_ms = F.unix_millis(F.col("modified"))
     lag = ((landed_ms - F.col("ts")) / F.lit(60_000.0)).alias("lag")
     timed = rows.select(utc_date(landed_ms).alias("landing_date"), utc_hour(landed_ms).alias("landing_hour"), lag)
@@ -233,6 +234,53 @@ def ingest_lag_by_hour(lines: DataFrame) -> DataFrame:
     )
 
 
+def song_catalog_history(songs: DataFrame, files: DataFrame) -> DataFrame:
+    """Every song's title, year and duration over time: one row per period in which they stayed the same.
+
+    The first version is the song's row in ``songs``; each landed file is a
+    further one, in order of ``modified``, of equal ones the greatest path.
+    Periods are found with the bucketed sequence operator, once forwards for
+    their starts and once backwards for their ends.
+    """
+    values = ["title", "year", "duration"]
+    landed = usable_song_files(files).groupBy("song_id", "modified").agg(F.max(F.struct("path", *values)).alias("u"))
+    versions = songs.select("song_id", F.lit(None).cast("timestamp").alias("modified"), *values).union(
+        landed.select("song_id", "modified", *[f"u.{c}" for c in values])
+    ).select("song_id", F.coalesce(F.unix_micros("modified"), F.lit(-(1 << 62))).alias("at"), "modified", F.struct(*values).alias("v"))
+    day = 86_400_000_000  # times are in microseconds here
+    with_last = previous_values(versions, ["song_id"], ["at"], ["v"], bucket_ms=day)
+    starts = with_last.where(~F.col("v").eqNullSafe(F.col("prev_v"))).select("song_id", "modified", "v", (-F.col("at")).alias("back"))
+    return previous_values(starts, ["song_id"], ["back"], ["modified"], bucket_ms=day).select(
+        "song_id", "v.*", F.col("modified").alias("valid_from"), F.col("prev_modified").alias("valid_to"),
+        F.col("prev_modified").isNull().alias("is_current"),
+    )
+
+
+def redelivered_log_lines(lines: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per landed log file its valid lines and those whose event ``activity`` already holds.
+
+    Events are equal when all declared fields are, nulls included. The loaded
+    log is only filtered by the landed events, not regrouped or sorted whole.
+    """
+    record = F.struct(*ACTIVITY_SCHEMA.fieldNames()).alias("record")
+    valid = incoming_activity(lines.where(json_object(F.col("text")).isNotNull()))
+    landed = valid.groupBy("path", record).agg(F.count("*").alias("n"))
+    loaded = activity.select(record).join(landed.select("record"), "record", "left_semi").distinct().withColumn("seen", F.lit(True))
+    return landed.join(loaded, "record", "left").groupBy("path").agg(
+        F.sum("n").alias("lines"), F.sum(F.when(F.col("seen"), F.col("n")).otherwise(0)).alias("already_loaded")
+    )
+
+
+def song_catalog_history_at(spark: SparkSession, root: str) -> DataFrame:
+    """song_catalog_history of the lake's song dimension and landed song files."""
+    return song_catalog_history(dim_songs(song_catalog(spark, root)), landing_song_files(spark, root))
+
+
+def redelivered_log_lines_at(spark: SparkSession, root: str) -> DataFrame:
+    """redelivered_log_lines over the lake's landed log lines and listen_events."""
+    return redelivered_log_lines(landing_log_lines(spark, root), listen_events(spark, root))
+
+
 def ingest_lag_by_hour_at(spark: SparkSession, root: str) -> DataFrame:
     """ingest_lag_by_hour over the lake's landed log lines."""
     return ingest_lag_by_hour(landing_log_lines(spark, root))
@@ -402,3 +450,31 @@ SELECT CAST(epoch_ms(landed) AS DATE) AS landing_date, CAST(hour(epoch_ms(landed
        count(*) FILTER (WHERE (landed - ts) / 60000.0 > 1440) AS late_events
 FROM p WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+SONG_CATALOG_HISTORY_SQL = f"""
+WITH f AS ({parsed_json_sql(
+    "SELECT path, modified, body FROM landing_song_files WHERE path LIKE '%.json' AND NOT regexp_matches(body, '^\\s*$')",
+    "body", CATALOG_KINDS, keep="path, modified")}),
+u AS (
+  SELECT * FROM f WHERE song_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY song_id, modified ORDER BY path DESC) = 1),
+v AS (
+  SELECT song_id, title, year, duration, NULL AS modified FROM ({_star.DIM_SONGS_SQL})
+  UNION ALL SELECT song_id, title, year, duration, modified FROM u),
+l AS (
+  SELECT *, lag((title, year, duration)) OVER w AS last, row_number() OVER w AS rn FROM v
+  WINDOW w AS (PARTITION BY song_id ORDER BY modified NULLS FIRST)),
+s AS (SELECT * FROM l WHERE rn = 1 OR (title, year, duration) IS DISTINCT FROM last)
+SELECT song_id, title, year, duration, modified AS valid_from, lead(modified) OVER w AS valid_to,
+       lead(modified) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY song_id ORDER BY modified NULLS FIRST)
+"""
+
+REDELIVERED_LOG_LINES_SQL = f"""
+WITH i AS ({parsed_json_sql(
+    "SELECT path, text FROM landing_log_lines WHERE json_valid(text) AND json_type(CASE WHEN json_valid(text) THEN text END) = 'OBJECT'",
+    "text", ACTIVITY_KINDS)})
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM listen_events e WHERE {" AND ".join(f"e.{n} IS NOT DISTINCT FROM i.{n}" for n, _ in ACTIVITY_KINDS)})) AS already_loaded
+FROM i GROUP BY path
+"""

@@ -133,6 +133,26 @@ def user_song_counts(activity: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def songplays_flat(activity: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every fact row with the attributes of its song, artist, user and time.
+
+    Hour and weekday are read off ``start_time``, which saves joining the time
+    dimension; the other attributes are looked up by key, and a null key finds
+    nothing. Spark broadcasts the dimensions that are small enough.
+    """
+    star = build_star(activity, catalog)
+    users = star["users"].select("user_id", "gender", F.col("level").alias("current_level"))
+    songs = star["songs"].select("song_id", "title", F.col("year").alias("song_year"))
+    artists = star["artists"].select("artist_id", F.col("name").alias("artist_name"), F.col("location").alias("artist_location"))
+    return star["songplays"].join(users, "user_id", "left").join(songs, "song_id", "left").join(artists, "artist_id", "left").select(
+        "songplay_id", "start_time", "year", "month",
+        F.substring("start_time", -12, 2).cast("int").alias("hour"),
+        F.dayofweek(F.substring_index("start_time", " ", 1).cast("date")).alias("weekday"),
+        "level", "user_id", "gender", "current_level", "song_id", "title", "song_year",
+        "artist_id", "artist_name", "artist_location",
+    )
+
+
 def songplay_id_collisions(activity: DataFrame, catalog: DataFrame) -> DataFrame:
     """Separator-less fact ids that stand for two or more (user, session, item)."""
     joined = songplay_rows(plays(activity), catalog)
@@ -209,6 +229,11 @@ def star_snapshot_checksums_at(spark: SparkSession, root: str) -> DataFrame:
     return star_snapshot_checksums(listen_events(spark, root), song_catalog(spark, root))
 
 
+def songplays_flat_at(spark: SparkSession, root: str) -> DataFrame:
+    """songplays_flat over the lake's tables."""
+    return songplays_flat(listen_events(spark, root), song_catalog(spark, root))
+
+
 # DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 _MATCH = """EXISTS (SELECT 1 FROM song_catalog c
@@ -295,3 +320,14 @@ STAR_SNAPSHOT_CHECKSUMS_SQL = " UNION ALL ".join(
         ("fact_songplays", "songplay_id", star_sql.FACT_SONGPLAYS_SQL),
     ]
 )
+
+SONGPLAYS_FLAT_SQL = f"""
+SELECT f.songplay_id, f.start_time, f.year, f.month, t.hour, t.weekday, f.level, f.user_id, u.gender,
+       u.level AS current_level, f.song_id, s.title, s.year AS song_year, f.artist_id,
+       a.name AS artist_name, a.location AS artist_location
+FROM ({star_sql.FACT_SONGPLAYS_SQL}) f
+LEFT JOIN ({star_sql.DIM_TIME_SQL}) t ON f.start_time = t.start_time
+LEFT JOIN ({star_sql.DIM_USERS_SQL}) u ON f.user_id = u.user_id
+LEFT JOIN ({star_sql.DIM_SONGS_SQL}) s ON f.song_id = s.song_id
+LEFT JOIN ({star_sql.DIM_ARTISTS_SQL}) a ON f.artist_id = a.artist_id
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelake.functions.time import MS_PER_HOUR, utc_date
 from tunelake.operators.filters import has_text
 from tunelake.operators.sequences import forward_fill, previous_values
 from tunelake.operators.topk import top_k
@@ -85,6 +86,54 @@ def sessionize_by_gap(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
     )
 
 
+def peak_concurrent_listeners(activity: DataFrame) -> DataFrame:
+    """Per UTC date the most sessions open at one millisecond, and the first such millisecond.
+
+    Gap-based sessions are cut at full hours, so each hour's running count of
+    open sessions stands by itself and a busy day is spread over many tasks.
+    """
+    sessions = sessionize_by_gap(activity).select("session_start", "session_end")
+    hours = F.sequence(F.floor(F.col("session_start") / MS_PER_HOUR), F.floor(F.col("session_end") / MS_PER_HOUR))
+    begin = F.col("hour") * MS_PER_HOUR
+    pieces = sessions.withColumn("hour", F.explode(hours)).select(
+        "hour", F.greatest("session_start", begin).alias("opens"),
+        F.least(F.col("session_end") + 1, begin + MS_PER_HOUR).alias("closes"),
+    )
+    steps = F.array(
+        F.struct(F.col("opens").alias("ts"), F.lit(1).alias("step")), F.struct(F.col("closes").alias("ts"), F.lit(-1).alias("step"))
+    )
+    changes = pieces.select("hour", F.inline(steps)).groupBy("hour", "ts").agg(F.sum("step").alias("step"))
+    open_now = F.sum("step").over(Window.partitionBy("hour").orderBy("ts"))
+    return (
+        changes.select("hour", "ts", open_now.alias("open"))
+        .groupBy(utc_date(begin).alias("event_date"))
+        .agg(F.max(F.struct("open", (-F.col("ts")).alias("earlier"))).alias("top"))
+        .select("event_date", F.col("top.open").alias("peak"), (-F.col("top.earlier")).alias("peak_ts"))
+    )
+
+
+def song_skip_rate(activity: DataFrame) -> DataFrame:
+    """Per (song, artist) the plays that the next play of the client session cut short.
+
+    The next play is the session's first one at a later time; a session's last
+    plays have none and do not count. Next times are found among the session's
+    distinct times with the bucketed sequence operator, in reverse order.
+    """
+    session = ["userId", "sessionId", "ts"]
+    rows = activity.where(
+        _is_play() & has_text("userId") & F.col("sessionId").isNotNull() & F.col("ts").isNotNull()
+    ).select(*session, "song", "artist", "length")
+    times = rows.select(*session, (-F.col("ts")).alias("back")).distinct()
+    later = previous_values(times, ["userId", "sessionId"], ["back"], ["ts"]).where(F.col("prev_ts").isNotNull())
+    counted = rows.where(F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull())
+    skipped = (F.col("prev_ts") - F.col("ts")) / F.lit(1000.0) < F.col("length")
+    return (
+        counted.join(later.select(*session, "prev_ts"), session)
+        .groupBy("song", "artist").agg(F.count("*").alias("plays"), F.count_if(skipped).alias("skipped"))
+        .withColumn("skip_rate", F.col("skipped") / F.col("plays"))
+    )
+
+
 def transitions(activity: DataFrame) -> DataFrame:
     """(from_song, to_song) for each play and the next play in its client session.
 
@@ -187,6 +236,16 @@ def session_song_pairs_at(spark: SparkSession, root: str) -> DataFrame:
     return session_song_pairs(listen_events(spark, root))
 
 
+def peak_concurrent_listeners_at(spark: SparkSession, root: str) -> DataFrame:
+    """peak_concurrent_listeners over the lake's listen_events."""
+    return peak_concurrent_listeners(listen_events(spark, root))
+
+
+def song_skip_rate_at(spark: SparkSession, root: str) -> DataFrame:
+    """song_skip_rate over the lake's listen_events."""
+    return song_skip_rate(listen_events(spark, root))
+
+
 # DuckDB SQL stating each result, over views named like the lake tables; tests compare the queries with it.
 
 SESSION_SUMMARY_SQL = """
@@ -247,3 +306,28 @@ SELECT CAST(row_number() OVER (ORDER BY sessions DESC, song_a, song_b) AS INTEGE
        song_a, song_b, sessions
 FROM c ORDER BY sessions DESC, song_a, song_b LIMIT 100
 """
+
+PEAK_CONCURRENT_LISTENERS_SQL = f"""
+WITH s AS (
+  SELECT session_start, session_end, CAST(floor(session_start / 86400000.0) AS BIGINT) AS first_day,
+         CAST(floor(session_end / 86400000.0) AS BIGINT) AS last_day
+  FROM ({SESSIONIZE_BY_GAP_SQL})),
+d AS (SELECT *, unnest(generate_series(first_day, last_day)) AS day FROM s),
+t AS (SELECT DISTINCT day, greatest(session_start, day * 86400000) AS ts FROM d),
+n AS (
+  SELECT t.day, t.ts, count(*) AS open FROM t JOIN d ON t.day = d.day AND t.ts BETWEEN d.session_start AND d.session_end
+  GROUP BY ALL)
+SELECT CAST(epoch_ms(day * 86400000) AS DATE) AS event_date, open AS peak, ts AS peak_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY open DESC, ts) AS rn FROM n) WHERE rn = 1
+"""
+
+SONG_SKIP_RATE_SQL = """
+WITH p AS (
+  SELECT song, artist, length, ts, min(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts
+           RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ts
+  FROM listen_events WHERE page = 'NextSong' AND userId <> '' AND sessionId IS NOT NULL AND ts IS NOT NULL)
+SELECT song, artist, count(*) AS plays, count(*) FILTER (WHERE (next_ts - ts) / 1000.0 < length) AS skipped,
+       count(*) FILTER (WHERE (next_ts - ts) / 1000.0 < length) / count(*) AS skip_rate
+FROM p WHERE next_ts IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL AND length IS NOT NULL
+GROUP BY song, artist
+"""

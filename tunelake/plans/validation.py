@@ -15,7 +15,7 @@ def quarantine_log_lines_at(spark: SparkSession, root: str) -> DataFrame:
     """Write the loadable landed log lines to bronze and the rest, with their
     reason, to a quarantine table; returns the quarantined lines."""
     folder = scratch_folder(spark, "log-validation")
-    lines = landing_log_lines(spark, root).dropDuplicates(["path", "line_no"])
+    lines = landing_log_lines(spark, root)
     return quarantine_log_lines(lines, ACTIVITY_SCHEMA, f"{folder}/bronze", f"{folder}/quarantine")
 
 
