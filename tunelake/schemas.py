@@ -9,42 +9,39 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Activity-log fields, in declared order, as (name, type).
-ACTIVITY_FIELDS = [
-    ("level", T.StringType()),
-    ("location", T.StringType()),
-    ("userAgent", T.StringType()),
-    ("sessionId", T.LongType()),
-    ("itemInSession", T.IntegerType()),
-    ("userId", T.StringType()),
-    ("firstName", T.StringType()),
-    ("lastName", T.StringType()),
-    ("gender", T.StringType()),
-    ("ts", T.LongType()),
-    ("song", T.StringType()),
-    ("artist", T.StringType()),
-    ("length", T.DoubleType()),
-    ("page", T.StringType()),
-]
-
-# Song-catalog fields, in declared order, as (name, type).
-CATALOG_FIELDS = [
-    ("song_id", T.StringType()),
-    ("title", T.StringType()),
-    ("year", T.IntegerType()),
-    ("duration", T.DoubleType()),
-    ("artist_id", T.StringType()),
-    ("artist_name", T.StringType()),
-    ("artist_location", T.StringType()),
-    ("artist_latitude", T.DoubleType()),
-    ("artist_longitude", T.DoubleType()),
-]
+# Activity-log fields, in declared order.
+ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("level", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("userAgent", T.StringType()),
+    T.StructField("sessionId", T.LongType()),
+    T.StructField("itemInSession", T.IntegerType()),
+    T.StructField("userId", T.StringType()),
+    T.StructField("firstName", T.StringType()),
+    T.StructField("lastName", T.StringType()),
+    T.StructField("gender", T.StringType()),
+    T.StructField("ts", T.LongType()),
+    T.StructField("song", T.StringType()),
+    T.StructField("artist", T.StringType()),
+    T.StructField("length", T.DoubleType()),
+    T.StructField("page", T.StringType()),
+])
 
-ACTIVITY_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in ACTIVITY_FIELDS])
-CATALOG_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in CATALOG_FIELDS])
+# Song-catalog fields, in declared order.
+CATALOG_SCHEMA = T.StructType([
+    T.StructField("song_id", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("duration", T.DoubleType()),
+    T.StructField("artist_id", T.StringType()),
+    T.StructField("artist_name", T.StringType()),
+    T.StructField("artist_location", T.StringType()),
+    T.StructField("artist_latitude", T.DoubleType()),
+    T.StructField("artist_longitude", T.DoubleType()),
+])
 
-ACTIVITY_COLUMNS = [n for n, _ in ACTIVITY_FIELDS]
-CATALOG_COLUMNS = [n for n, _ in CATALOG_FIELDS]
+ACTIVITY_COLUMNS = ACTIVITY_SCHEMA.fieldNames()
+CATALOG_COLUMNS = CATALOG_SCHEMA.fieldNames()
 
 # Output tables: source column -> output column, in output order.
 ARTISTS_MAPPING = {
