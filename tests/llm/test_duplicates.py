@@ -50,6 +50,14 @@ def test_equal_texts_are_grouped(spark):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_different_texts_stay_without_or_under_one_id(spark):
+    rows = [(None, "one text"), (None, "another text"), (None, "one  text"), (7, "a third"), (7, "a fourth"), (7, "a fourth"), (9, "a third")]
+    kept = without_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.replace("  ", " ")) for r in kept) == [
+        (0, "another text"), (0, "one text"), (7, "a fourth"), (7, "a third"),
+    ]
+
+
 def test_filter_finds_every_key_and_few_others():
     keys = np.random.default_rng(5).integers(0, 1 << 63, 20_000).astype(np.uint64)
     for n in (0, 1, 2, 50, 10_000):

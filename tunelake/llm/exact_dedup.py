@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.llm import fuse_filter
@@ -38,10 +38,14 @@ class Snapshot:
     buckets: int
 
 
+def _digest(text: str) -> Column:
+    """The SHA-256 of a normalised text."""
+    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
+
+
 def with_digest(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, digest): the SHA-256 of each normalised text."""
-    spaced = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    return docs.select(F.col(doc_id).alias("doc_id"), F.unhex(F.sha2(spaced, 256)).alias("digest"))
+    return docs.select(F.col(doc_id).alias("doc_id"), _digest(text).alias("digest"))
 
 
 def distinct_texts(digests: DataFrame) -> DataFrame:
@@ -132,7 +136,12 @@ def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def without_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document left of each group of equal texts; all columns stay.
 
-    Rows that repeat a kept id and its text are reduced to one.
+    Rows that repeat a kept id and its text are reduced to one. Different texts
+    stay apart even where they share an id or have none.
     """
-    kept = exact_duplicates(docs, doc_id=doc_id, text=text).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([doc_id])
+    kept = exact_duplicates(docs, doc_id=doc_id, text=text).where("kept").select(
+        F.col("doc_id").alias("_kept"), F.unhex("text_sha256").alias("_kept_digest")
+    ).distinct()
+    return docs.withColumn("_digest", _digest(text)).join(
+        kept, (F.col("_digest") == F.col("_kept_digest")) & F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi"
+    ).dropDuplicates(["_digest"]).drop("_digest")
