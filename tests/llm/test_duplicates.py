@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from tests.llm.texts import SCHEMA, corpus, fold, split_words
+from tests.llm.texts import SCHEMA, corpus, fold, split_words, words
 from tunelake.llm import fuse_filter
 from tunelake.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from tunelake.llm.line_dedup import drop_shared_lines
@@ -93,6 +93,20 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in want.values()}
 
 
+def test_near_copies_without_or_under_one_id(spark):
+    texts = [words(60, seed) for seed in range(6)]
+    near = [" ".join([*t[:-1], "changed"]) for t in texts]
+    texts = [" ".join(t) for t in texts]
+    ids = [None, None, None, 7, 7, 7]
+    rows = [*zip(ids, texts), *zip(ids, near), (None, texts[0]), (3, near[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in similar_documents(docs).collect())
+    assert found == {(None, None): 7, (7, 7): 4, (7, 3): 2, (3, 3): 1}
+    kept = [r.text for r in without_near_copies(docs).collect()]
+    assert len(kept) == 6 and near[5] in kept
+    assert all((a in kept) != (b in kept) for a, b in zip(texts, near))
+
+
 def test_sets_link_like_all_pairs():
     pick = np.random.default_rng(3)
     base = pick.choice(10_000, 60, replace=False)
