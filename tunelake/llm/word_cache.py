@@ -9,6 +9,7 @@ in use move on to the next. This bounds memory and keeps frequent words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 #: Words in each of the two tables of a Python worker.
 MAX_WORDS = 300_000
@@ -17,16 +18,16 @@ BATCH_CHARS = 1 << 20
 
 
 class WordCache:
-    """Ids of words as little-endian unsigned 32-bit numbers."""
+    """What ``encode_words`` makes of words: their ids as bytes, or anything else."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], max_words: int = MAX_WORDS):
+    def __init__(self, encode_words: Callable[[list[str]], list], max_words: int = MAX_WORDS):
         self._encode = encode_words
         self._max = max_words
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._known: dict = {}
+        self._older: dict = {}
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of texts that are given as their words."""
+    def look_up(self, texts: list[list[str]]) -> Callable[[str], Any]:
+        """A function that gives the value of any word of these texts, until the next call."""
         if len(self._known) > self._max:
             self._known, self._older = {}, self._known
         missing = set().union(*texts).difference(self._known)
@@ -34,7 +35,11 @@ class WordCache:
         new = list(missing.difference(self._older))
         if new:
             self._known.update(zip(new, self._encode(new)))
-        look = self._known.__getitem__
+        return self._known.__getitem__
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are given as their words."""
+        look = self.look_up(texts)
         return [b"".join(map(look, words)) for words in texts]
 
 
