@@ -43,13 +43,13 @@ class ByteBpe:
         for piece, i in vocabulary.items():
             self._bytes_of_id[i] = len(piece)  # one character stands for one byte
         self._marks = dict(zip(",.", self._whole([",", "."])))
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(self.encode_words)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of words, each with a space before it; plain words are encoded as one line and cut apart.
 
         No token joins a letter to a full stop or comma, so a word followed by one is encoded without it.

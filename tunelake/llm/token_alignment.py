@@ -28,6 +28,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -67,7 +68,7 @@ _ARROW = pa.schema([
 
 
 class Aligned(NamedTuple):
-    """Aligned tokens of a text or word: groups like ``a1,a2|b1``, links as pairs of 32-bit ids, and token counts."""
+    """Aligned tokens of a text: groups like ``a1,a2|b1``, links as pairs of 32-bit ids, and token counts."""
 
     groups: str
     links: bytes
@@ -108,41 +109,61 @@ class Aligner:
         self._a, self._b = ByteBpe(definition), SentencePieceProcessor(model_proto=model)
         self._tokens = byte_level_tokens(definition), piece_tokens(self._b)
         self._lengths = tuple(np.array([len(t) for t in tokens]) for tokens in self._tokens)
-        self._names = [str(i) for i in range(max(map(len, self._tokens)))]
+        # Every id's name, followed by what may come after it: more of its side, the other side, or the next group.
+        names = [str(i) for i in range(max(map(len, self._tokens)))]
+        self._names = [name + mark for mark in ",|;" for name in names]
+        self._name_lengths = np.array([len(name) for name in self._names])
         self._words = WordCache(self._align_words)
 
-    def _ids(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Both sides' ids of words that start with a space."""
-        a = [np.frombuffer(ids, dtype="<u4").tolist() for ids in self._a.encode(words)]
+    def _ids(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of words that start with a space, one after another, and their number per word, for both sides."""
+        a = self._a.encode_words([w[1:] for w in words])
         b = self._b.encode([w[1:] for w in words])
-        return a, [ids if len(w) > 1 else [self._b.piece_to_id(SPACE)] for w, ids in zip(words, b)]
-
-    def _align_words(self, words: list[str]) -> list[Aligned | None]:
-        """The alignment of each word, or null if its tokens do not give it back."""
-        a, b = self._ids(words)
-        out: list[Aligned | None] = [None] * len(words)
-        good = [
-            i for i, word in enumerate(words)
-            if all(b"".join(map(t.__getitem__, ids)) == word.encode("utf-8") for t, ids in zip(self._tokens, (a[i], b[i])))
-        ]
-        if not good:
-            return out
-        flat = [np.array([x for i in good for x in side[i]], dtype=np.int64) for side in (a, b)]
-        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, flat)]
+        if " " in words:
+            b[words.index(" ")] = [self._b.piece_to_id(SPACE)]
+        ids = [np.frombuffer(b"".join(a), dtype="<u4").astype(np.int64), np.fromiter(chain.from_iterable(b), dtype=np.int64)]
+        return ids, [np.array([len(x) // 4 for x in a]), np.array([len(x) for x in b])]
+
+    def _given_back(self, words: list[str], ids: list[np.ndarray], counts: list[np.ndarray]) -> bool:
+        """Whether the tokens of both sides join to exactly these words."""
+        sizes = np.cumsum([len(w.encode("utf-8")) for w in words])
+        whole = "".join(words).encode("utf-8")
+        return all(
+            b"".join(map(tokens.__getitem__, side.tolist())) == whole
+            and np.array_equal(np.concatenate(([0], np.cumsum(lengths[side])))[np.cumsum(n)], sizes)
+            for tokens, lengths, side, n in zip(self._tokens, self._lengths, ids, counts)
+        )
+
+    def _align_words(self, words: list[str]) -> list[tuple[str, bytes, int, int] | None]:
+        """Groups, links and token counts of distinct words, or null for one that its tokens do not give back."""
+        plain = [w for w in words if SPACE not in w]  # in a piece, this character would be a space
+        found = dict(zip(plain, self._align_plain_words(plain))) if plain else {}
+        return [found.get(w) for w in words]
+
+    def _align_plain_words(self, words: list[str]) -> list[tuple[str, bytes, int, int] | None]:
+        ids, counts = self._ids(words)
+        if not self._given_back(words, ids, counts):
+            if len(words) == 1:
+                return [None]
+            half = len(words) // 2
+            return self._align_plain_words(words[:half]) + self._align_plain_words(words[half:])
+        ends = [np.cumsum(lengths[side]) for lengths, side in zip(self._lengths, ids)]
         _, last_a, last_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        links = np.stack([flat[0][last_a], flat[1][last_b]], axis=1).astype("<u4").tobytes()
-        named = [[self._names[x] for x in ids.tolist()] for ids in flat]
-        cuts = [[0, *(last + 1).tolist()] for last in (last_a, last_b)]
-        groups = [
-            ",".join(named[0][a0:a1]) + "|" + ",".join(named[1][b0:b1])
-            for a0, a1, b0, b1 in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])
+        links = np.stack([ids[0][last_a], ids[1][last_b]], axis=1).astype("<u4").tobytes()
+        named, places = [], []
+        for side, last, mark in ((ids[0], last_a, 1), (ids[1], last_b, 2)):
+            marks = np.zeros(len(side), dtype=np.int64)
+            marks[last] = mark
+            named.append(side + marks * (len(self._names) // 3))
+            places.append(2 * np.searchsorted(last, np.arange(len(side))) + mark)
+        named = np.concatenate(named)[np.argsort(np.concatenate(places), kind="stable")]
+        groups = "".join(map(self._names.__getitem__, named.tolist()))
+        text_ends = np.cumsum(self._name_lengths[named])[np.cumsum(counts[0] + counts[1]) - 1].tolist()
+        link_ends = (8 * np.searchsorted(last_a, np.cumsum(counts[0]) - 1) + 8).tolist()
+        return [
+            (groups[t0:t1], links[k0:k1], n_a, n_b)
+            for t0, t1, k0, k1, n_a, n_b in zip([0, *text_ends], text_ends, [0, *link_ends], link_ends, counts[0].tolist(), counts[1].tolist())
         ]
-        word_ends = np.searchsorted(last_a + 1, np.cumsum([len(a[i]) for i in good])) + 1
-        start = 0
-        for i, end in zip(good, word_ends.tolist()):
-            out[i] = Aligned(";".join(groups[start:end]), links[8 * start : 8 * end], len(a[i]), len(b[i]))
-            start = end
-        return out
 
     @staticmethod
     def _split(text: str) -> list[str]:
@@ -162,7 +183,7 @@ class Aligner:
                 out.append(Aligned("", b"", 0, 0))
                 continue
             groups, links, n_a, n_b = zip(*parts)
-            out.append(Aligned(";".join(groups), b"".join(links), sum(n_a), sum(n_b)))
+            out.append(Aligned("".join(groups)[:-1], b"".join(links), sum(n_a), sum(n_b)))
         return out
 
 
