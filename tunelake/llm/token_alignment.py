@@ -117,7 +117,7 @@ class Aligner:
 
     def _ids(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of words that start with a space, one after another, and their number per word, for both sides."""
-        a = self._a.encode_words([w[1:] for w in words])
+        a = self._a.encode_words(words)
         b = self._b.encode([w[1:] for w in words])
         if " " in words:
             b[words.index(" ")] = [self._b.piece_to_id(SPACE)]

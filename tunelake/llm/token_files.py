@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from tunelake.llm.workers import prepare
 from tunelake.sources.scratch import scratch_folder
 from tunelake.sources.tables import read_table
 
-#: Ids per block; a longer document makes a longer block.
+#: A block ends after so many ids, at the end of a batch of documents.
 BLOCK_IDS = 1 << 20
 #: A round replaces at most so many different pairs, each found at least so often.
 PAIRS_PER_ROUND = 4096
@@ -122,14 +123,12 @@ def expansion_lengths(rules: np.ndarray, rounds: list[int]) -> np.ndarray:
     return lengths
 
 
-def _block(shard: int, block: int, doc_ids: list, docs: list[bytes], end_id: int) -> dict:
-    ids = np.frombuffer(b"".join(docs), dtype="<u4")
+def _block(shard: int, block: int, doc_ids: list, ids: np.ndarray, tokens: np.ndarray, end_id: int) -> dict:
     rules, symbols, rounds = compress(ids, end_id)
     ends = np.flatnonzero(symbols == end_id) + 1
-    tokens = np.array([len(d) // 4 for d in docs], dtype="<u8")
-    if len(ends) != len(docs):  # the end id also occurs inside texts
+    if len(ends) != len(tokens):  # the end id also occurs inside texts
         at_end = np.zeros(len(ids) + 1, dtype=bool)
-        at_end[np.cumsum(tokens).astype(np.int64)] = True
+        at_end[np.cumsum(tokens)] = True
         lengths = np.ones(len(symbols), dtype=np.int64)
         if rounds:
             new = symbols >= rounds[0]
@@ -137,7 +136,7 @@ def _block(shard: int, block: int, doc_ids: list, docs: list[bytes], end_id: int
         ends = np.flatnonzero(at_end[np.cumsum(lengths)]) + 1
     return {
         "shard": shard, "block": block, "n_ids": len(ids), "doc_ids": doc_ids,
-        "doc_symbols": ends.astype("<u8").tobytes(), "doc_tokens": tokens.tobytes(),
+        "doc_symbols": ends.astype("<u8").tobytes(), "doc_tokens": tokens.astype("<u8").tobytes(),
         "rounds": np.array(rounds, dtype="<u4").tobytes(), "rules": rules.astype("<u4").tobytes(),
         "rule_lengths": expansion_lengths(rules, rounds).astype("<u4").tobytes(), "symbols": symbols.astype("<u4").tobytes(),
     }
@@ -149,20 +148,19 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, block, size = TaskContext.get().partitionId(), 0, 0
-        end = np.array([end_id], dtype="<u4").tobytes()
-        doc_ids, found = [], []
+        doc_ids, found, tokens = [], [], []
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                for doc_id, missing, ids in zip(part["doc_id"].tolist(), part["no_id"], encoder(definition).encode(part["text"].tolist())):
-                    doc_ids.append(None if missing else int(doc_id))
-                    found.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= BLOCK_IDS:
-                        yield pd.DataFrame([_block(shard, block, doc_ids, found, end_id)])
-                        block, size, doc_ids, found = block + 1, 0, [], []
+            names = iter(zip(batch["doc_id"].tolist(), batch["no_id"]))
+            for ids, ends in encoder(definition).encode_flat(pa.array(batch["text"], type=pa.string()), end_id):
+                doc_ids.extend(None if missing else int(doc_id) for _, (doc_id, missing) in zip(ends, names))
+                found.append(ids)
+                tokens.append(np.diff(ends, prepend=0))
+                size += len(ids)
+                if size >= BLOCK_IDS:
+                    yield pd.DataFrame([_block(shard, block, doc_ids, np.concatenate(found), np.concatenate(tokens), end_id)])
+                    block, size, doc_ids, found, tokens = block + 1, 0, [], [], []
         if found:
-            yield pd.DataFrame([_block(shard, block, doc_ids, found, end_id)])
+            yield pd.DataFrame([_block(shard, block, doc_ids, np.concatenate(found), np.concatenate(tokens), end_id)])
 
     ordered = (
         docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text")
