@@ -168,13 +168,23 @@ def parse_json_documents(spark: SparkSession, root: str, glob: str, schema: T.St
 def parse_json_column(df: DataFrame, text: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Parse a text column holding one JSON object per row with a declared
     schema: invalid text gives nulls, a mistyped value nulls that field."""
-    rows = df.withColumn("_doc", json_object(F.col(text))).withColumn("_parsed", F.from_json(F.col(text), schema))
-    valid = F.col("_doc").isNotNull()
+    parsed = F.struct(json_object(F.col(text)).alias("doc"), F.from_json(F.col(text), schema).alias("row"))
+    rows = parsed_once(df.select(*dict.fromkeys([*keep, text])), parsed, "_parsed")
+    valid = F.col("_parsed.doc").isNotNull()
     return rows.select(*keep, *[
-        F.when(valid & _fits(F.col("_doc"), f), F.col("_parsed").getField(f.name)).alias(f.name) for f in schema.fields
+        F.when(valid & _fits(F.col("_parsed.doc"), f), F.col("_parsed.row").getField(f.name)).alias(f.name) for f in schema.fields
     ])
 
 
+def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """``df`` with a costly expression as column ``name``, computed once per row.
+
+    Spark copies plain expressions into every filter and projection that uses
+    them, but does not move them through a generator.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def json_type_name(value: Column) -> Column:
     """The JSON type of a parsed variant value: 'string', 'integer', 'number',
     'boolean', 'object', 'array', 'null', or SQL null when absent."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunelake.sources.jsonio import json_object, json_validation, parse_json_column
+from tunelake.sources.jsonio import json_object, json_validation, parse_json_column, parsed_once
 
 
 def is_blank(text: Column) -> Column:
@@ -22,17 +22,18 @@ def classify_log_lines(lines: DataFrame, schema: T.StructType, text: str = "text
     """Add ``reason`` to non-blank lines: null when the line loads,
     'malformed' when it is not one JSON object, else 'type_mismatch' when a
     declared field holds a value of the wrong JSON type. Blank lines are dropped."""
-    parsed = lines.where(~is_blank(F.col(text))).withColumn("_doc", json_object(F.col(text)))
+    parsed = lines.where(~is_blank(F.col(text)))
+    parsed = parsed_once(parsed, json_object(F.col(text)), "_doc")
     is_object, mismatch = json_validation(F.col("_doc"), schema)
     reason = F.when(~is_object, "malformed").when(mismatch, "type_mismatch")
-    return parsed.withColumn("reason", reason).drop("_doc")
+    return parsed_once(parsed, reason, "reason").drop("_doc")
 
 
 def classify_song_files(files: DataFrame, schema: T.StructType, key: str = "song_id",
                         body: str = "body") -> DataFrame:
     """Add ``reason`` to each file: the first of 'empty', 'malformed',
     'type_mismatch', 'missing_key' (``key`` absent or null) that applies, else null."""
-    parsed = files.withColumn("_doc", json_object(F.col(body)))
+    parsed = parsed_once(files, json_object(F.col(body)), "_doc")
     is_object, mismatch = json_validation(F.col("_doc"), schema)
     key_value = F.try_variant_get(F.col("_doc"), f"$.{key}", "string")
     reason = (
@@ -41,7 +42,7 @@ def classify_song_files(files: DataFrame, schema: T.StructType, key: str = "song
         .when(mismatch, "type_mismatch")
         .when(key_value.isNull(), "missing_key")
     )
-    return parsed.withColumn("reason", reason).drop("_doc")
+    return parsed_once(parsed, reason, "reason").drop("_doc")
 
 
 def quarantine_log_lines(lines: DataFrame, schema: T.StructType, bronze: str | None = None,
