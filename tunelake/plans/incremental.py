@@ -390,7 +390,7 @@ WHERE rn = 1
 
 _ACTIVITY_COLS = ", ".join(n for n, _ in ACTIVITY_KINDS)
 
-_ALL_ACTIVITY = f"""
+ALL_ACTIVITY_SQL = f"""
 SELECT {_ACTIVITY_COLS} FROM listen_events
 UNION ALL SELECT {_ACTIVITY_COLS} FROM ({INCOMING_ACTIVITY_SQL})
 """
@@ -413,7 +413,7 @@ WHERE song_id IS NULL OR song_id NOT IN (SELECT song_id FROM u)
 UNION ALL SELECT song_id, title, year, duration, artist_id FROM u
 """
 
-UPSERT_USERS_DIM_SQL = _star.DIM_USERS_SQL.replace("FROM listen_events", f"FROM ({_ALL_ACTIVITY})")
+UPSERT_USERS_DIM_SQL = _star.DIM_USERS_SQL.replace("FROM listen_events", f"FROM ({ALL_ACTIVITY_SQL})")
 
 USERS_CHANGED_BY_BATCH_SQL = f"""
 WITH o AS ({_star.DIM_USERS_SQL}), n AS ({UPSERT_USERS_DIM_SQL})
@@ -423,7 +423,7 @@ WHERE o_seen IS NULL OR n.first_name IS DISTINCT FROM o.first_name OR n.last_nam
    OR n.gender IS DISTINCT FROM o.gender OR n.level IS DISTINCT FROM o.level
 """
 
-INCREMENTAL_LOG_LOAD_SQL = _star.FACT_SONGPLAYS_SQL.replace("FROM listen_events p", f"FROM ({_ALL_ACTIVITY}) p")
+INCREMENTAL_LOG_LOAD_SQL = _star.FACT_SONGPLAYS_SQL.replace("FROM listen_events p", f"FROM ({ALL_ACTIVITY_SQL}) p")
 
 NEW_SONG_FIRST_PLAYS_SQL = f"""
 WITH u AS ({SONG_UPDATES_SQL}),

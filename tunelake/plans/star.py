@@ -12,6 +12,8 @@ returns the same DataFrame as the pure function next to it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,24 +84,24 @@ def dim_time_legacy_hour(play_rows: DataFrame) -> DataFrame:
     return dim_time(play_rows, hour_from_date=True)
 
 
-def songplay_rows(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Plays joined to matching catalog rows, keeping the columns the fact needs."""
+def songplay_rows(play_rows: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Plays joined to matching catalog rows, keeping the columns the fact needs and those of ``keep``."""
     events = play_rows.select(
         "level", "location", "userAgent", "sessionId", "itemInSession", "userId",
-        "ts", "song", "artist", "length",
+        "ts", "song", "artist", "length", *keep,
     )
     songs = catalog.select("title", "artist_name", "duration", "song_id", "artist_id")
     return lookup_join(events, songs, PLAY_CATALOG_KEYS)
 
 
-def fact_songplays(play_rows: DataFrame, catalog: DataFrame, sep: str = "") -> DataFrame:
-    """One row per play and matching raw catalog row.
+def fact_songplays(play_rows: DataFrame, catalog: DataFrame, sep: str = "", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per play and matching raw catalog row, with further columns of the play in ``keep``.
 
     songplay_id concatenates userId, sessionId and itemInSession (no separator
     by default, so ids can collide; any null part gives null). level and
     location come from the play; year and month are the play's UTC ones.
     """
-    joined = songplay_rows(play_rows, catalog)
+    joined = songplay_rows(play_rows, catalog, keep)
     parts = calendar_parts("ts")
     return joined.select(
         composite_key(["userId", "sessionId", "itemInSession"], sep=sep).alias("songplay_id"),
@@ -113,7 +115,8 @@ def fact_songplays(play_rows: DataFrame, catalog: DataFrame, sep: str = "") -> D
         utc_time_text("ts").alias("start_time"),
         parts["year"].alias("year"),
         parts["month"].alias("month"),
-    ).select(*SONGPLAYS_COLUMNS)
+        *keep,
+    ).select(*SONGPLAYS_COLUMNS, *keep)
 
 
 def songplay_ids_with_separator(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
