@@ -129,9 +129,10 @@ def train_classes(cells: DataFrame, updates: int = UPDATES, tasks: int = 4) -> n
         shared = spark.sparkContext.broadcast(weights)
 
         def gradient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rows = pd.concat(list(batches), ignore_index=True)
-            if not len(rows):
+            parts = [batch for batch in batches if len(batch)]
+            if not parts:
                 return
+            rows = pd.concat(parts, ignore_index=True)
             contexts, row = np.unique(rows["key"].to_numpy() // CLASSES, return_inverse=True)
             observed = np.zeros((len(contexts), CLASSES))
             observed[row, rows["key"].to_numpy() % CLASSES] = rows["n"]

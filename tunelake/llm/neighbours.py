@@ -120,6 +120,15 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges, entry
 
 
+def _moderate(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times a power of two that brings their largest component near one, so that squares neither overflow nor vanish.
+
+    Cosines stay the same to the last bit.
+    """
+    _, exponent = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors, -exponent)
+
+
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
@@ -164,11 +173,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_
         if not len(asked) or not len(graph):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         g, size = graph.iloc[0], int(graph["size"].iloc[0])
-        nodes = np.frombuffer(g["nodes"], dtype="<f8").reshape(-1, size)
+        nodes = _moderate(np.frombuffer(g["nodes"], dtype="<f8").reshape(-1, size))
         points = np.frombuffer(g["points"], dtype="<f4").reshape(-1, size)
         edges = np.frombuffer(g["edges"], dtype="<i4").reshape(-1, EDGES).astype(np.int64)
         ids, starts = np.frombuffer(g["ids"], dtype="<i8"), np.frombuffer(g["starts"], dtype="<i4")
-        vectors = np.stack(asked["vector"].to_list())
+        vectors = _moderate(np.stack(asked["vector"].to_list()))
         units = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         units = (units / np.linalg.norm(units, axis=1, keepdims=True)).astype(np.float32)
         lengths = np.sqrt((nodes * nodes).sum(axis=1))

@@ -101,6 +101,8 @@ def judge_urls(
     urls = rows.where(F.length("url") > 0).groupBy("url").agg(
         F.min("fit.verdict").alias("verdict"), F.count("*").alias("n")
     ).withColumn("tuning", F.pmod(F.crc32(F.col("url").cast("binary")), F.lit(5)) == 0)
+    # The URLs are few bytes but many characters, so they are spread over all cores before they are cut up.
+    urls = urls.repartition(pages.sparkSession.sparkContext.defaultParallelism)
     learn = lambda verdict: F.when((F.col("verdict") == verdict) & ~F.col("tuning"), F.col("n")).otherwise(0)
     positions = urls.withColumn("allow", learn("allow")).withColumn("block", learn("block")).withColumn(
         "gram", F.explode(_grams(F.col("url")))
