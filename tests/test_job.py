@@ -156,3 +156,11 @@ def test_stopped_log_load_ends_and_restarts(spark, scratch_dir, bodies):
     files = spark.createDataFrame([(f"{i}.json",) for i in range(len(bodies))], "path string")
     assert sorted(tuple(r) for r in loads_per_file(files, loaded).collect()) == [
         (f"{i}.json", body.count("{}"), 1) for i, body in enumerate(bodies)]
+
+
+def test_files_that_no_run_loaded_are_shown(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/landing")
+    _write(f"{scratch_dir}/landing/0.json", "{}\n")
+    loaded = ingest_log_files(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", run_tag=True)
+    files = spark.createDataFrame([("0.json",), ("late.json",)], "path string")
+    assert sorted(tuple(r) for r in loads_per_file(files, loaded).collect()) == [("0.json", 1, 1), ("late.json", 0, 0)]
