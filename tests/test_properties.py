@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tunelake.operators.dedup import dedup_by_key
-from tunelake.operators.sequences import forward_fill, previous_values
+from tunelake.operators.sequences import forward_fill, previous_values, running_sum
 
 KEYS = st.sampled_from(["a", "b", "c", None])
 TEXT = st.one_of(st.none(), st.sampled_from(["", "x", "X", "é", "é", " y"]))
@@ -57,3 +57,12 @@ def test_bucketed_forward_fill_equals_window_last(spark, rows):
     w = Window.partitionBy("u").orderBy("ts", "i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("f", F.last("v", ignorenulls=True).over(w))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+@SETTINGS
+@given(rows=EVENTS)
+def test_bucketed_running_sum_equals_window_sum(spark, rows):
+    df = spark.createDataFrame([(u, ts // 1000 * 1000, len(v or "")) for u, ts, v in rows], "u string, ts long, n int")
+    got = running_sum(df, ["u"], ["ts"], "n", "s", bucket_ms=3_600_000)
+    want = df.withColumn("s", F.sum("n").over(Window.partitionBy("u").orderBy("ts")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -97,3 +97,27 @@ def forward_fill(
     )
     joined = rows.join(all_carries, [*keys, bucket], "left")
     return joined.select(*df.columns, F.coalesce("_ff_local", "_carry").alias(out))
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to each row.
+
+    Equivalent to ``sum(value) over (partition by keys order by order)``, where
+    rows with equal order share their sum. A bucket starts from the sum of the
+    key's earlier buckets. A sum of nulls alone is 0.
+    """
+    bucket = "_bucket"
+    rows = df.withColumn(bucket, _bucket(order, bucket_ms))
+    totals = rows.groupBy(*keys, bucket).agg(F.sum(value).alias("_total"))
+    earlier_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(*keys, bucket, F.sum("_total").over(earlier_w).alias("_earlier"))
+    here = F.sum(value).over(Window.partitionBy(*keys, bucket).orderBy(*order))
+    joined = rows.withColumn("_here", here).join(earlier, [*keys, bucket], "left")
+    return joined.select(*df.columns, (F.coalesce("_here", F.lit(0)) + F.coalesce("_earlier", F.lit(0))).alias(out))

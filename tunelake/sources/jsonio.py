@@ -165,15 +165,25 @@ def parse_json_documents(spark: SparkSession, root: str, glob: str, schema: T.St
     return parse_json_column(files, "value", schema, keep=["path"])
 
 
-def parse_json_column(df: DataFrame, text: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+def parse_json_column(
+    df: DataFrame, text: str, schema: T.StructType, keep: Sequence[str] = (), state: str | None = None
+) -> DataFrame:
     """Parse a text column holding one JSON object per row with a declared
-    schema: invalid text gives nulls, a mistyped value nulls that field."""
+    schema: invalid text gives nulls, a mistyped value nulls that field.
+
+    ``state`` names a further column: 'broken' for invalid text, 'mistyped' when
+    some declared field was, else 'sound'.
+    """
     parsed = F.struct(json_object(F.col(text)).alias("doc"), F.from_json(F.col(text), schema).alias("row"))
     rows = parsed_once(df.select(*dict.fromkeys([*keep, text])), parsed, "_parsed")
     valid = F.col("_parsed.doc").isNotNull()
-    return rows.select(*keep, *[
+    fields = [
         F.when(valid & _fits(F.col("_parsed.doc"), f), F.col("_parsed.row").getField(f.name)).alias(f.name) for f in schema.fields
-    ])
+    ]
+    if state is not None:
+        is_object, mistyped = json_validation(F.col("_parsed.doc"), schema)
+        fields.append(F.when(~is_object, "broken").when(mistyped, "mistyped").otherwise("sound").alias(state))
+    return rows.select(*keep, *fields)
 
 
 def parsed_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
