@@ -10,7 +10,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.texts import SCHEMA, corpus, split_words
-from tunelake.llm.language_model import BUCKETS, CLASSES, class_log_probabilities, document_scores, score_texts
+from tunelake.llm import language_model
+from tunelake.llm.language_model import (
+    BUCKETS, CLASSES, RIDGE, STEPS, class_chances, class_log_probabilities, document_scores, score_texts, word_weights,
+)
 from tunelake.llm.neighbours import nearest
 from tunelake.llm.quality import document_quality, score_documents
 from tunelake.llm.url_filter import judge_urls
@@ -41,6 +44,39 @@ def test_class_probabilities_sum_to_one():
     assert np.allclose(np.exp(class_log_probabilities(weights, np.arange(300))).sum(axis=1), 1)
 
 
+def test_chances_with_word_weights_match_plain_softmax():
+    pick = np.random.default_rng(1)
+    chances = pick.dirichlet(np.ones(CLASSES), size=5).astype(np.float32)
+    weights = pick.integers(-40, 40, size=(3, CLASSES)).astype(np.int8)
+    for context in range(5):
+        for row in range(3):
+            shares = [float(chances[context, k]) * math.exp(int(weights[row, k]) / STEPS) for k in range(CLASSES)]
+            got = class_chances(chances, np.full(CLASSES, context), np.arange(CLASSES), weights, np.full(CLASSES, row))
+            assert np.allclose(got, np.log10(np.array(shares) / sum(shares)), atol=1e-5)
+
+
+def test_word_weights_reach_the_gradients_zero():
+    pick = np.random.default_rng(3)
+    expected = pick.dirichlet(np.ones(CLASSES), size=4)
+    followed = pick.integers(0, 30, size=(4, CLASSES)).astype(float)
+    weights = word_weights(followed, expected, updates=200) / STEPS
+    shares = expected * np.exp(weights)
+    fitted = shares / shares.sum(axis=1, keepdims=True) * followed.sum(axis=1, keepdims=True)
+    # Weights are rounded, so counts fit to within half a step.
+    assert (np.abs(followed - fitted - RIDGE * weights) <= (fitted + RIDGE) / STEPS + 0.5).all()
+
+
+def test_word_order_counts_and_rare_words_score_like_frequent_ones(spark, monkeypatch):
+    # Made-up sentences of words that end alike, so only the words themselves tell what follows.
+    texts = ["red ant sees blue pot"] * 40 + ["hot ant sees cold pot"] * 40 + ["red ant sees blue pot", "pot blue sees ant red", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {r.doc_id: r for r in score_texts(docs).collect()}
+    assert whole[80].base_score == whole[81].base_score and whole[80].score > whole[81].score + 1
+    monkeypatch.setattr(language_model, "MAX_HEAD", 1)
+    for r in score_texts(docs).collect():
+        assert math.isclose(r.score, whole[r.doc_id].score, abs_tol=1e-5) and r.n_known == whole[r.doc_id].n_known
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     labels = read_table(spark, sf001, "labels")
     scored = document_quality(spark, sf001)
