@@ -7,12 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.texts import SCHEMA, corpus, fold, split_words, words
 from tunelake.llm import fuse_filter
 from tunelake.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from tunelake.llm.line_dedup import drop_shared_lines
-from tunelake.llm.similar_texts import link_sets, similar_documents, without_near_copies
+from tunelake.llm.similar_texts import link_sets, maybe_among, similar_documents, without_near_copies
 
 
 def test_lines_shared_by_many_documents_go(spark):
@@ -107,6 +108,14 @@ def test_near_copies_without_or_under_one_id(spark):
     assert all((a in kept) != (b in kept) for a, b in zip(texts, near))
 
 
+def test_wanted_rows_are_picked_while_texts_are_read(spark):
+    rows = spark.range(40_000).withColumn("key", F.xxhash64("id"))
+    for wanted in (rows.where("id % 20 = 3"), rows.limit(0)):
+        n, picked = wanted.count(), rows.where(maybe_among(wanted.select("key"), keys_per_filter=500)("key"))
+        assert picked.join(wanted, "id", "left_semi").count() == n
+        assert picked.count() <= n + 400
+
+
 def test_sets_link_like_all_pairs():
     pick = np.random.default_rng(3)
     base = pick.choice(10_000, 60, replace=False)
