@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tunelake.plans import engagement, star
-from tunelake.schemas import SONGS_SCHEMA
+from tunelake.plans.incremental import redelivered_log_lines
+from tunelake.schemas import ACTIVITY_SCHEMA, SONGS_SCHEMA
 from tunelake.sources.parquet import overwrite_partitions, read_table_back
 from tunelake.sources.tables import listen_events, song_catalog
 
@@ -44,3 +45,16 @@ def test_partition_filter_prunes_directories(spark, sf0001, scratch_dir):
 def test_fact_join_has_no_forced_broadcast_hint(spark, sf0001):
     df = star.fact_songplays(star.plays(listen_events(spark, sf0001)), song_catalog(spark, sf0001))
     assert "broadcast" not in df._jdf.queryExecution().logical().toString().lower()
+
+
+def test_redelivered_events_are_not_broadcast(spark):
+    # Made-up log lines: one that is loaded, written twice, and one that is new.
+    lines = [("a.json", n, '{"userId": "%s", "ts": %d}' % (user, ts)) for n, (user, ts) in enumerate([("1", 5), ("1", 5), ("2", 6)])]
+    landed = spark.createDataFrame(lines, "path string, line_no long, text string")
+    loaded = spark.createDataFrame([("1", 5)], "userId string, ts long")
+    activity = loaded.select(*[
+        (F.col(f.name) if f.name in loaded.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in ACTIVITY_SCHEMA.fields
+    ])
+    found = redelivered_log_lines(landed, activity)
+    assert [tuple(r) for r in found.collect()] == [("a.json", 3, 2)]
+    assert "Broadcast" not in _plan(found)

@@ -259,14 +259,15 @@ def song_catalog_history(songs: DataFrame, files: DataFrame) -> DataFrame:
 def redelivered_log_lines(lines: DataFrame, activity: DataFrame) -> DataFrame:
     """Per landed log file its valid lines and those whose event ``activity`` already holds.
 
-    Events are equal when all declared fields are, nulls included. The loaded
-    log is only filtered by the landed events, not regrouped or sorted whole.
+    Events are equal when all declared fields are, nulls included. Parsed events
+    are many times larger than the compressed files from which Spark estimates
+    them, so both sides are shuffled and neither is broadcast.
     """
     record = F.struct(*ACTIVITY_SCHEMA.fieldNames()).alias("record")
     valid = incoming_activity(lines.where(json_object(F.col("text")).isNotNull()))
     landed = valid.groupBy("path", record).agg(F.count("*").alias("n"))
-    loaded = activity.select(record).join(landed.select("record"), "record", "left_semi").distinct().withColumn("seen", F.lit(True))
-    return landed.join(loaded, "record", "left").groupBy("path").agg(
+    loaded = activity.select(record).join(landed.select("record").hint("merge"), "record", "left_semi").distinct().withColumn("seen", F.lit(True))
+    return landed.join(loaded.hint("merge"), "record", "left").groupBy("path").agg(
         F.sum("n").alias("lines"), F.sum(F.when(F.col("seen"), F.col("n")).otherwise(0)).alias("already_loaded")
     )
 
