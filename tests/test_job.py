@@ -16,7 +16,7 @@ from tunelake.plans import star
 from tunelake.plans.incremental import load_log_batch, rows_of_touched_partitions, upsert_songs_table, write_play_tables
 from tunelake.plans.job import LakeLayout, run_lake_etl, written_partitions
 from tunelake.schemas import ACTIVITY_SCHEMA, CATALOG_SCHEMA, SONGS_SCHEMA, TIME_SCHEMA
-from tunelake.sources.parquet import read_table_back
+from tunelake.sources.parquet import overwrite_changed_partitions, read_table_back
 from tunelake.sources.versions import publish_version, read_version
 from tunelake.streaming.jobs import ingest_log_files, loads_per_file
 
@@ -92,6 +92,36 @@ def test_partial_rerun_replaces_only_its_month_and_users(spark, scratch_dir):
     assert sorted((u["user_id"], u["level"]) for u in users) == [("1", "paid"), ("9", "free")]
 
 
+def _files(root):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
+
+
+def test_rerun_writes_only_song_folders_that_changed(spark, scratch_dir):
+    landing, bronze, silver = (f"{scratch_dir}/{zone}" for zone in ("landing", "bronze", "silver"))
+    _landing(landing)
+    run_lake_etl(spark, landing, bronze, silver)
+    songs = LakeLayout(None, bronze, silver).table("songs")
+    first = _files(songs)
+    run_lake_etl(spark, None, bronze, silver, compact=False)
+    assert _files(songs) == first
+    _write(f"{landing}/song_data/A/B/D/two.json", json.dumps({
+        "song_id": "S2", "title": "Renamed", "year": 0, "duration": 10.0, "artist_id": "AR1", "artist_name": "Band"}))
+    run_lake_etl(spark, landing, bronze, silver)
+    assert {os.path.dirname(f) for f in first - _files(songs)} == {f"{songs}/year=0/artist_id=AR1"}
+    assert sorted(r.title for r in read_table_back(spark, songs, SONGS_SCHEMA).collect()) == ["Renamed", "Tide"]
+
+
+def test_changed_partitions_with_empty_and_null_keys(spark, scratch_dir):
+    path, by = f"{scratch_dir}/keys", ["year", "artist_id"]
+    rows = [("S1", "a", None, 1.0, None), ("S2", "b", 0, 2.0, "AR1"), ("S2", "b", 0, 2.0, "AR1"), ("S3", "c", 0, 3.0, "AR2")]
+    overwrite_changed_partitions(spark.createDataFrame(rows, SONGS_SCHEMA), path, by)
+    # An empty artist shares the folder of the null one; one of two equal rows goes; AR2 has no new rows.
+    new = [rows[0], ("S4", "d", None, 4.0, ""), rows[1]]
+    overwrite_changed_partitions(spark.createDataFrame(new, SONGS_SCHEMA), path, by)
+    found = sorted(tuple(r) for r in read_table_back(spark, path, SONGS_SCHEMA).collect())
+    assert found == [rows[0], rows[1], rows[3], ("S4", "d", None, 4.0, None)]
+
+
 def test_missing_input_stops_before_any_write(spark, scratch_dir):
     landing = f"{scratch_dir}/empty-landing"
     os.makedirs(landing)
