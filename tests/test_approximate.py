@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import scale_dir
 from tests.oracle import duck
+from tunelake.operators.sketches import approx_distinct
 from tunelake.plans import approximate as ap
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -67,3 +68,12 @@ def test_session_length_quantiles(spark, scale):
             lo = sum(1 for v in values if v < est)
             hi = sum(1 for v in values if v <= est)
             assert lo <= (q + 0.01) * n and hi >= (q - 0.01) * n
+
+
+def test_sketches_of_small_groups_are_small(spark):
+    """20,000 groups of one or two values, one of them null or empty text."""
+    rows = spark.range(40_000).selectExpr("id % 20000 AS g", "CASE WHEN id < 20000 THEN 'a' WHEN id % 2 = 0 THEN '' END AS v")
+    found = approx_distinct(rows, ["g"], "v", "n")
+    assert {(r["g"] % 2, r["n"]) for r in found.collect()} == {(0, 2), (1, 1)}
+    # Spark's other estimate keeps 13 kB per group from the first value on.
+    assert "hyperloglogplusplus" not in found._jdf.queryExecution().toString().lower()

@@ -1,9 +1,9 @@
 """Approximate aggregates with stated error bounds.
 
-* distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``); the
-  relative standard deviation is chosen so the stated tolerance is about
-  three standard deviations, and small sets are counted exactly by the
-  sketch's sparse mode;
+* distinct counts use Spark's HLL sketches (``hll_sketch_agg``), with a relative
+  standard deviation well below a third of the stated tolerance. The sketch of a
+  small set is a short list of hashes, which counts it exactly, so memory
+  follows the values seen and not the number of groups;
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``), whose
   rank error is at most 1 / accuracy;
 * heavy hitters are exact counts filtered by share: a grouped count is a
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: Sequence[str], value: Column | str, name: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null ``value`` per group."""
+                    precision: int = 14) -> DataFrame:
+    """Estimated distinct non-null ``value`` per group, with a relative standard deviation of about 1.04 / 2 ** (precision / 2)."""
     v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*group).agg(F.approx_count_distinct(v, rsd).alias(name))
+    sketch = F.hll_sketch_agg(F.when(v.isNotNull(), F.xxhash64(v)), precision)
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(sketch).alias(name))
 
 
 def approx_quantiles(df: DataFrame, group: Sequence[str], value: str, quantiles: Sequence[float],
