@@ -58,3 +58,11 @@ def test_redelivered_events_are_not_broadcast(spark):
     found = redelivered_log_lines(landed, activity)
     assert [tuple(r) for r in found.collect()] == [("a.json", 3, 2)]
     assert "Broadcast" not in _plan(found)
+
+
+def test_deduplication_bounds_the_rows_of_a_task(spark):
+    rows = spark.range(4_000).selectExpr("id % 2000 AS a", "CASE WHEN id % 2 = 0 THEN 0.5 END AS b")
+    found = engagement.dedup_listen_events(rows, task_rows=100)
+    assert found.count() == 2_000
+    held = found.rdd.glom().map(len).collect()
+    assert len(held) == 40 and max(held) < 100

@@ -15,6 +15,8 @@ for several distinct counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,9 +188,15 @@ def late_arrival_report(activity: DataFrame) -> DataFrame:
     return rows.where(F.col("days_late") > 0).groupBy("days_late").agg(F.count("*").alias("events"))
 
 
-def dedup_listen_events(activity: DataFrame) -> DataFrame:
-    """Distinct rows over every column, so lines written twice load once."""
-    return activity.distinct()
+def dedup_listen_events(activity: DataFrame, task_rows: int = 500_000) -> DataFrame:
+    """Distinct rows over every column, so lines written twice load once.
+
+    Few rows repeat, so a task keeps nearly all that it reads in memory. Rows are
+    spread by their values first, about ``task_rows`` to a task at any size of the log.
+    """
+    least = int(activity.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(activity.count() / task_rows))
+    return activity.repartition(tasks, *activity.columns).distinct()
 
 
 def daily_active_users_at(spark: SparkSession, root: str) -> DataFrame:
