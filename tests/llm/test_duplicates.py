@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tests.llm.texts import SCHEMA, corpus, fold, split_words, words
 from tunelake.llm import fuse_filter
 from tunelake.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from tunelake.llm.line_dedup import drop_shared_lines
-from tunelake.llm.similar_texts import link_sets, maybe_among, similar_documents, without_near_copies
+from tunelake.llm.similar_texts import _repeated, link_sets, maybe_among, similar_documents, without_near_copies
 
 
 def test_lines_shared_by_many_documents_go(spark):
@@ -133,3 +134,15 @@ def test_sets_link_like_all_pairs():
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_shared_lines(empty).count() == exact_duplicates(empty).count() == similar_documents(empty).count() == 0
+
+
+def test_repeated_hashes_are_counted_in_place():
+    tokens = np.random.default_rng(3).integers(0, 1 << 20, 1 << 20).astype(np.uint64)
+    want = {t: n for t, n in Counter(tokens.tolist()).items() if n >= 3}
+    tracemalloc.start()
+    found = _repeated(tokens)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(found["token"].tolist(), found["n"].tolist())) == want
+    assert most < tokens.nbytes
+    assert _repeated(np.array([5], dtype=np.uint64)).empty
